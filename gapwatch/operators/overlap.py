@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapwatch.functions.times import micros
+from gapwatch.session import stage
 
 BASE_SHIFT = 26  # level-0 bins are 2^26 µs (about 67 s) wide
 MAX_LEVEL = 36   # 2^62 µs bins hold any timestamp range
@@ -93,8 +94,10 @@ def overlap_join(
     rcols = [c for c in right.columns if c not in keys]
     valid_l = (F.col(ls) <= F.col(le)) if touching else (F.col(ls) < F.col(le))
     valid_r = (F.col(rs) <= F.col(re)) if touching else (F.col(rs) < F.col(re))
-    lp = _prepare(left.filter(valid_l), keys, ls, le, right.filter(valid_r), rs, re, touching, "L")
-    rp = _prepare(right.filter(valid_r), keys, rs, re, left.filter(valid_l), ls, le, touching, "R")
+    # Each side feeds several branches below; materialize it once.
+    left_v, right_v = stage(left.filter(valid_l)), stage(right.filter(valid_r))
+    lp = stage(_prepare(left_v, keys, ls, le, right_v, rs, re, touching, "L"))
+    rp = stage(_prepare(right_v, keys, rs, re, left_v, ls, le, touching, "R"))
     l_levels = lp.select(*keys, F.col("_kL").alias("_k")).distinct().groupBy(*keys).agg(
         F.collect_set("_k").alias("_levels"))
     r_levels = rp.select(*keys, F.col("_kR").alias("_k")).distinct().groupBy(*keys).agg(

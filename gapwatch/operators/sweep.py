@@ -104,6 +104,7 @@ def label_runs(
     deltas: Sequence[str],
     label: Callable[[dict[str, Column]], Column],
     bucket_micros: int = DEFAULT_BUCKET_MICROS,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Maximal runs of time over which a label of running endpoint counts is constant.
 
@@ -111,7 +112,10 @@ def label_runs(
     start and -1 at its end, one column per input set).  After all events up to and
     including an instant, ``label`` maps the running sums to a string, or null outside
     every run.  Returns ``keys, label, start_ts, end_ts``: half-open maximal intervals with
-    one non-null label; runs of one label never overlap or touch.
+    one non-null label; runs of one label never overlap or touch.  For each ``carry``
+    delta column the running sum strictly before the run's start and before its end are
+    added as ``<name>_at_start`` and ``<name>_at_end`` (their difference counts the
+    column's events inside the run).
     """
     keys = list(keys)
     kb = [*keys, "_b"]
@@ -133,29 +137,35 @@ def label_runs(
         *kb, "ts", *deltas,
         *[(F.col(f"_o{i}") + F.sum(d).over(w)).alias(f"_c{i}") for i, d in enumerate(deltas)],
     )
+    idx = {d: i for i, d in enumerate(deltas)}
     now = label({d: F.col(f"_c{i}") for i, d in enumerate(deltas)})
     was = label({d: F.col(f"_c{i}") - F.col(d) for i, d in enumerate(deltas)})
-    changes = swept.select(*kb, "ts", now.alias("_now"), was.alias("_was")).filter(
+    carried = [(F.col(f"_c{idx[c]}") - F.col(c)).alias(c) for c in carry]
+    changes = swept.select(*kb, "ts", now.alias("_now"), was.alias("_was"), *carried).filter(
         ~F.col("_now").eqNullSafe(F.col("_was"))
     )
     # At a change the old run (if any) stops, then the new one (if any) starts.
     bounds = (
-        changes.select(*kb, "ts", F.explode(F.array(
+        changes.select(*kb, "ts", *carry, F.explode(F.array(
             F.when(F.col("_was").isNotNull(), F.struct(F.lit(0).alias("kind"), F.col("_was").alias("label"))),
             F.when(F.col("_now").isNotNull(), F.struct(F.lit(1).alias("kind"), F.col("_now").alias("label"))),
         )).alias("_e"))
         .filter(F.col("_e").isNotNull())
-        .select(*kb, "ts", F.col("_e.kind").alias("kind"), F.col("_e.label").alias("label"))
+        .select(*kb, "ts", *carry, F.col("_e.kind").alias("kind"), F.col("_e.label").alias("label"))
     )
+    point = F.struct(F.col("ts").alias("ts"), *[F.col(c).alias(c) for c in carry])
     wb = Window.partitionBy(*kb).orderBy("ts", "kind")
-    bounds = bounds.withColumn("_next", F.lead("ts").over(wb))
+    bounds = bounds.withColumn("_pt", point).withColumn("_next", F.lead("_pt").over(wb))
     # Starts and stops alternate, so a run that is still open at the end of its bucket
     # stops at the first boundary of the next bucket that has one.
-    firsts = bounds.groupBy(*kb).agg(F.min("ts").alias("_first"))
+    firsts = bounds.groupBy(*kb).agg(F.min_by("_pt", F.struct("ts", "kind")).alias("_first"))
     later = firsts.select(*kb, F.lead("_first").over(Window.partitionBy(*keys).orderBy("_b")).alias("_later"))
-    starts = bounds.filter(F.col("kind") == 1).join(later, kb)
+    starts = bounds.filter(F.col("kind") == 1).join(later, kb).withColumn(
+        "_stop", F.coalesce("_next", "_later"))
     return starts.select(
-        *keys, "label", F.col("ts").alias("start_ts"), F.coalesce("_next", "_later").alias("end_ts")
+        *keys, "label", F.col("ts").alias("start_ts"), F.col("_stop.ts").alias("end_ts"),
+        *[F.col(c).alias(f"{c}_at_start") for c in carry],
+        *[F.col(f"_stop.{c}").alias(f"{c}_at_end") for c in carry],
     )
 
 

@@ -49,3 +49,16 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` once in the shared checkpoint folder and continue from there.
+
+    Used where an intermediate result feeds several branches of the next step (both
+    sides of an interval join, event winners): the upstream work (JSON decoding, sweeps)
+    then runs once instead of once per branch, the plan the optimizer sees stays small,
+    and lineage is cut, so a lost executor recomputes from the checkpoint files rather
+    than from the raw tables.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
