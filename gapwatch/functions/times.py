@@ -37,21 +37,34 @@ def open_end() -> Column:
     return to_ntz(OPEN_END_TEXT)
 
 
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
 def micros(ts: Column | str) -> Column:
-    """Microseconds since 1970-01-01 of a wall time (negative before it)."""
-    return F.timestamp_diff("MICROSECOND", epoch(), F.col(ts) if isinstance(ts, str) else ts)
+    """Microseconds since 1970-01-01 of a wall time (negative before it).
+
+    Built from the date and time-of-day fields, which are read straight from the
+    ``timestamp_ntz`` value; ``timestamp_diff`` would convert through the session zone
+    and lose or gain an hour on daylight-saving days.
+    """
+    t = _col(ts)
+    day = F.unix_date(t.cast("date")).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), t)  # decimal(8,6): seconds with the fraction
+    return (day * F.lit(86_400_000_000) + F.hour(t).cast("long") * F.lit(3_600_000_000)
+            + F.minute(t).cast("long") * F.lit(60_000_000) + (seconds * F.lit(1_000_000)).cast("long"))
 
 
 def from_micros(us: Column) -> Column:
-    """Inverse of :func:`micros`."""
-    return F.timestamp_add("MICROSECOND", us, epoch())
+    """Inverse of :func:`micros`: 1970-01-01 plus a day-time interval, which is exact
+    wall-clock arithmetic on ``timestamp_ntz``."""
+    secs = (us.cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return epoch() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Exact length of ``[start, end)`` in microseconds."""
-    s = F.col(start) if isinstance(start, str) else start
-    e = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("MICROSECOND", s, e)
+    return micros(end) - micros(start)
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
@@ -114,7 +127,7 @@ def parse_iso_utc(text: Column | str) -> Column:
         zone.rlike(r"^[+-]\d{2}:\d{2}$"),
         sign * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int")),
     ).otherwise(F.lit(0))
-    return F.timestamp_add("MINUTE", -offset_min, wall)
+    return from_micros(micros(wall) - offset_min.cast("long") * F.lit(60_000_000))
 
 
 def format_gap_time(ts: Column | str) -> Column:

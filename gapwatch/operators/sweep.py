@@ -38,6 +38,10 @@ def time_bucket(ts: Column | str, bucket_micros: int = DEFAULT_BUCKET_MICROS) ->
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min, "count": F.count}
 
 
+def _not_null(cols: Sequence[str]) -> Column:
+    return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+
+
 def _combine(kind: str, prior: Column, within: Column) -> Column:
     if kind in ("sum", "count"):
         return F.coalesce(prior, F.lit(0)) + F.coalesce(within, F.lit(0))
@@ -65,7 +69,10 @@ def ordered_scan(
     """
     keys = list(keys)
     kb = [*keys, "_b"]
-    data = df.withColumn("_b", bucket).repartition(*kb)
+    # Rows with a null key never join their bucket summary; dropping them up front keeps
+    # both consumers of the shuffle identical, so it runs once.
+    tagged = df.withColumn("_b", bucket).filter(_not_null(kb))
+    data = tagged.repartition(*kb)
     per_bucket = [_AGGS[kind](col).alias(f"_ba_{alias}") for alias, kind, col in running]
     ordkey = F.struct(*[F.col(c) for c in order])
     nxt = F.struct(*[col.alias(alias) for alias, col in following]) if following else None
@@ -73,7 +80,9 @@ def ordered_scan(
         per_bucket.append(F.min_by(nxt, ordkey).alias("_bfirst"))
     if not per_bucket:
         per_bucket.append(F.count(F.lit(1)).alias("_bn"))
-    summary = data.groupBy(*kb).agg(*per_bucket)
+    # Aggregated from the rows before the shuffle: partial aggregation sends one small row
+    # per (key, bucket) and map task, not the data a second time.
+    summary = tagged.groupBy(*kb).agg(*per_bucket)
     wk = Window.partitionBy(*keys).orderBy("_b")
     earlier = wk.rowsBetween(Window.unboundedPreceding, -1)
     cols = [*kb]
@@ -120,14 +129,18 @@ def label_runs(
     keys = list(keys)
     kb = [*keys, "_b"]
     nonzero = reduce(lambda a, b: a | b, [F.col(d) != 0 for d in deltas])
-    points = (
+    tagged = (
         events.select(*keys, "ts", *deltas)
         .withColumn("_b", time_bucket("ts", bucket_micros))
-        .repartition(*kb)
+        .filter(_not_null([*kb, "ts"]))
+    )
+    points = (
+        tagged.repartition(*kb)
         .groupBy(*kb, "ts").agg(*[F.sum(d).alias(d) for d in deltas])
         .filter(nonzero)
     )
-    totals = points.groupBy(*kb).agg(*[F.sum(d).alias(f"_t{i}") for i, d in enumerate(deltas)])
+    # Bucket totals straight from the rows before the shuffle, with map-side partial sums.
+    totals = tagged.groupBy(*kb).agg(*[F.sum(d).alias(f"_t{i}") for i, d in enumerate(deltas)])
     earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *kb, *[F.coalesce(F.sum(f"_t{i}").over(earlier), F.lit(0)).alias(f"_o{i}") for i in range(len(deltas))]

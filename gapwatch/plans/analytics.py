@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapwatch.functions.times import is_open_end, micros_between, seconds_between, to_ntz
+from gapwatch.functions.times import from_micros, is_open_end, micros, micros_between, seconds_between, to_ntz
 from gapwatch.operators import query as q
 from gapwatch.operators.intervals import KEY, endpoints, merge_intervals
 from gapwatch.operators.sweep import label_runs
@@ -47,7 +47,7 @@ def daily_gap_seconds(spark: SparkSession, tables_dir: str, year: int = 2026) ->
     merged = merge_intervals(gaps)
     clipped = merged.select("collection_id", F.greatest("start_ts", to_ntz(lo)).alias("s"),
                             F.least("end_ts", to_ntz(hi)).alias("e")).filter(F.col("s") < F.col("e"))
-    last = F.timestamp_add("MICROSECOND", F.lit(-1), F.col("e"))
+    last = from_micros(micros("e") - F.lit(1))
     days = clipped.withColumn("gap_day", F.explode(F.sequence(F.to_date("s"), F.to_date(last), F.expr("interval 1 day"))))
     day_start = F.col("gap_day").cast("timestamp_ntz")
     day_end = F.date_add("gap_day", 1).cast("timestamp_ntz")

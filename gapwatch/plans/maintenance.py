@@ -74,8 +74,8 @@ def staged_backfill(spark: SparkSession, tables_dir: str, n: int = 4, as_of=REPO
     # A granule belongs to the slice holding its start, or to the last step when none does.
     inside = ((F.col("collection_id") == F.col("_sc")) & (F.col("start_ts") >= F.col("slice_start"))
               & (F.col("start_ts") < F.col("slice_end")))
-    step = granules.join(slices, inside, "left").withColumn(
-        "step", F.coalesce(F.col("slice_no"), F.lit(n - 1)))
+    step = stage(granules.join(slices, inside, "left").select(
+        *_INTERVAL, F.coalesce(F.col("slice_no"), F.lit(n - 1)).alias("step")))
     done = {p.rsplit("v=", 1)[1]: p for p in committed_versions(spark, f"{root}/states")}
     state_path = None
     for i in range(n):
