@@ -90,17 +90,16 @@ def normalize_end(end: Column | str) -> Column:
 # ISO text with a time of day: date, 'T' or space, HH:MM:SS, optional 1-6 fraction digits,
 # optional zone ('Z' or +HH:MM / -HH:MM).
 _ISO_WALL = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
 # ISO text that may be a date alone; a zone is only allowed after a time of day.
 _ISO_UTC = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?)?$"
 
 
 def _wall_parts(text: Column, pattern: str) -> tuple[Column, Column]:
     ok = text.rlike(pattern)
-    date = F.regexp_extract(text, pattern, 1)
-    clock = F.regexp_extract(text, pattern, 2)
-    frac = F.regexp_extract(text, pattern, 3)
-    wall = F.concat(date, F.lit(" "), F.when(clock == "", F.lit("00:00:00")).otherwise(clock), frac)
-    # The string -> timestamp_ntz cast is zone-free; try_cast turns impossible dates into null.
+    # Drop the zone and use a space separator; the string -> timestamp_ntz cast is
+    # zone-free and try_cast turns impossible dates into null.
+    wall = F.translate(F.regexp_replace(text, _ZONE, ""), "T", " ")
     return ok, F.when(ok, wall.try_cast("timestamp_ntz"))
 
 

@@ -143,17 +143,3 @@ def row_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], buck
     """1-based position of each row within its key in ``order``, without a per-key window."""
     scanned = ordered_scan(df, keys, order, bucket, running=[("_before", "count", F.lit(1))])
     return scanned.withColumn(name, (F.col("_before") + 1).cast("int")).drop("_before")
-
-
-def latest_rows(df: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
-    """Flag (``_is_latest``) the rows whose ``order`` value is the largest of their key.
-
-    A grouped max (with map-side partial aggregation) joined back on the key, not a
-    per-key window.
-    """
-    top = df.groupBy(*keys).agg(F.max(order).alias("_top"))
-    return df.join(top, list(keys), "left").withColumn(
-        "_is_latest", F.coalesce(order == F.col("_top"), F.lit(False))
-    ).drop("_top")
-
-

@@ -94,8 +94,10 @@ def overlap_join(
     rcols = [c for c in right.columns if c not in keys]
     valid_l = (F.col(ls) <= F.col(le)) if touching else (F.col(ls) < F.col(le))
     valid_r = (F.col(rs) <= F.col(re)) if touching else (F.col(rs) < F.col(re))
-    # Each side feeds several branches below; materialize it once.
-    left_v, right_v = stage(left.filter(valid_l)), stage(right.filter(valid_r))
+    # The prepared sides feed the level tables, native and projected rows: materialize
+    # each once.  (Each raw side is read twice: for its own rows and for the other
+    # side's per-key span, a small partial aggregate.)
+    left_v, right_v = left.filter(valid_l), right.filter(valid_r)
     lp = stage(_prepare(left_v, keys, ls, le, right_v, rs, re, touching, "L"))
     rp = stage(_prepare(right_v, keys, rs, re, left_v, ls, le, touching, "R"))
     l_levels = lp.select(*keys, F.col("_kL").alias("_k")).distinct().groupBy(*keys).agg(

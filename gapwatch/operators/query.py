@@ -19,7 +19,7 @@ def annotate_gaps(gaps: DataFrame, reasons: DataFrame, gap_id: str = "gap_id") -
     back whole with a null reason.  **The unexplained remainder of a partly explained gap
     is not returned.**  Identical rows appear once.  ``gap_id`` identifies a gap row.
     """
-    g = stage(gaps.select(gap_id, "collection_id", "start_ts", "end_ts"))
+    g = gaps.select(gap_id, "collection_id", "start_ts", "end_ts")
     r = reasons.select("collection_id", F.col("start_ts").alias("_rs"), F.col("end_ts").alias("_re"), "reason")
     pairs = stage(overlap_join(g, r, KEY, ("start_ts", "end_ts"), ("_rs", "_re")).select(
         gap_id, "collection_id", F.greatest("start_ts", "_rs").alias("start_ts"),

@@ -9,7 +9,7 @@ from gapwatch.functions.times import micros_between
 from gapwatch.operators.intervals import KEY, endpoints
 from gapwatch.operators.sweep import label_runs, ordered_scan
 from gapwatch.plans.common import registered
-from gapwatch.session import fresh_dir, read_table
+from gapwatch.session import fresh_dir, read_table, stage
 from gapwatch.sources.catalog import (
     collection_extents,
     encode_messages,
@@ -37,7 +37,7 @@ def granule_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     One endpoint sweep does both: coverage counts find the runs, and a +1 at each distinct
     granule's start, carried through the sweep, counts the granules inside each run.
     """
-    g = normalize(flatten_pages(read_table(spark, tables_dir, "granule_pages"))).filter("valid")
+    g = stage(normalize(flatten_pages(read_table(spark, tables_dir, "granule_pages"))).filter("valid"))
     ev = endpoints(g, KEY, "d", ["n"]).unionByName(
         g.select("collection_id", F.col("start_ts").alias("ts"), F.lit(0).alias("d"), F.lit(1).alias("n")))
     res = label_runs(ev, KEY, ["d", "n"], lambda c: F.when(c["d"] > 0, F.lit("covered")), carry=["n"])
@@ -54,7 +54,7 @@ def estimate_granule_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
     sorting a whole collection in one task.
     """
     g = normalize(flatten_pages(read_table(spark, tables_dir, "granule_pages"))).filter("valid")
-    starts = g.select("collection_id", "start_ts").distinct()
+    starts = stage(g.select("collection_id", "start_ts").distinct())
     from gapwatch.operators.sweep import time_bucket
 
     nxt = ordered_scan(starts, KEY, ["start_ts"], time_bucket("start_ts"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gapwatch.constants import DEFAULT_INGEST_PREFIXES
 from gapwatch.operators.registry import collection_tolerances
-from gapwatch.session import read_table, small_side
+from gapwatch.session import read_table, small_side, stage
 from gapwatch.sources.notifications import classify_events, decode_notifications, registry_ids, route_events, valid_events
 
 # Instant at which open gaps are closed and open extents end in reports.
@@ -24,8 +24,9 @@ def routed_events(spark: SparkSession, tables_dir: str, prefixes=DEFAULT_INGEST_
 
 
 def classified_events(spark: SparkSession, tables_dir: str, prefixes=DEFAULT_INGEST_PREFIXES) -> DataFrame:
-    """Routed events with ``registered``, ``norm_end`` and ``error``."""
-    return classify_events(routed_events(spark, tables_dir, prefixes), registered(spark, tables_dir))
+    """Routed events with ``registered``, ``norm_end`` and ``error``, decoded once and
+    materialized, since jobs read them in several branches."""
+    return stage(classify_events(routed_events(spark, tables_dir, prefixes), registered(spark, tables_dir)))
 
 
 def applicable_events(spark: SparkSession, tables_dir: str, prefixes=DEFAULT_INGEST_PREFIXES) -> DataFrame:

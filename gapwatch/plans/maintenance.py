@@ -13,7 +13,13 @@ from gapwatch.operators.registry import seed_gaps, split_extents
 from gapwatch.plans.common import REPORT_AS_OF, applicable_events, classified_events, registered
 from gapwatch.schemas import GAPS
 from gapwatch.session import fresh_dir, read_table, small_side, stage
-from gapwatch.sources.catalog import catalog_granules, page_entries, skipped_entries
+from gapwatch.sources.catalog import (
+    catalog_granules,
+    flatten_entries,
+    normalize_granules,
+    page_entries,
+    skipped_entries,
+)
 from gapwatch.sources.store import committed_versions, load_partitioned, save_partitioned, save_state, save_version
 
 INTERVAL_SCHEMA = "collection_id string, start_ts timestamp_ntz, end_ts timestamp_ntz"
@@ -26,7 +32,7 @@ def _read_intervals(spark: SparkSession, path: str) -> DataFrame:
 
 def _registered_granules(spark: SparkSession, tables_dir: str) -> DataFrame:
     reg_ids = registered(spark, tables_dir).select("collection_id")
-    return catalog_granules(read_table(spark, tables_dir, "granule_pages")).join(reg_ids, "collection_id", "left_semi")
+    return stage(catalog_granules(read_table(spark, tables_dir, "granule_pages")).join(reg_ids, "collection_id", "left_semi"))
 
 
 def backfill_gaps(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -38,11 +44,13 @@ def backfill_gaps(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     ``<out_dir>/skipped``.
     """
     root = out_dir or fresh_dir(spark, "backfill")
+    entries = stage(page_entries(read_table(spark, tables_dir, "granule_pages")))
+    reg_ids = registered(spark, tables_dir).select("collection_id")
+    granules = normalize_granules(flatten_entries(entries)).filter("valid").drop("valid").join(
+        reg_ids, "collection_id", "left_semi")
     seeds = seed_gaps(read_table(spark, tables_dir, "collections"))
-    gaps = mt.backfill(seeds, _registered_granules(spark, tables_dir))
-    path = save_version(gaps, f"{root}/gaps")
-    skipped_entries(read_table(spark, tables_dir, "granule_pages")).write.mode("errorifexists").parquet(
-        f"{root}/skipped")
+    path = save_version(mt.backfill(seeds, granules), f"{root}/gaps")
+    skipped_entries(entries).write.mode("errorifexists").parquet(f"{root}/skipped")
     return _read_intervals(spark, path)
 
 
@@ -112,7 +120,7 @@ def apply_delete_batch(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Stored gaps united with the whole time of one batch of deleted granules, merged with
     neighbouring gaps; the audit warnings of the batch go to ``<out_dir>/warnings``."""
     root = out_dir or fresh_dir(spark, "delete")
-    deleted = _batch(spark, tables_dir, "delete")
+    deleted = stage(_batch(spark, tables_dir, "delete"))
     stored = read_table(spark, tables_dir, "gaps")
     mt.deletion_overlaps(stored, deleted).write.mode("errorifexists").parquet(f"{root}/warnings")
     gaps = mt.apply_deletes(stored, deleted)
@@ -149,7 +157,7 @@ def rebuild_live_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFram
         F.max_by(F.struct("op", "start_ts", "end_ts"), F.col("seq")).alias("_l"))
     live_events = latest.filter(F.col("_l.op") == "ingest").select(
         "collection_id", F.col("_l.start_ts").alias("start_ts"), F.col("_l.end_ts").alias("end_ts"))
-    catalog = catalog_granules(read_table(spark, tables_dir, "granule_pages"))
+    catalog = stage(catalog_granules(read_table(spark, tables_dir, "granule_pages")))
     untouched = catalog.join(latest.select("collection_id", "granule_id"), ["collection_id", "granule_id"], "left_anti")
     live = untouched.select(*_INTERVAL).unionByName(live_events)
     seeds = seed_gaps(read_table(spark, tables_dir, "collections"))

@@ -10,7 +10,7 @@ from gapwatch.operators import registry as reg
 from gapwatch.operators.maintain import backfill
 from gapwatch.plans.common import REPORT_AS_OF
 from gapwatch.schemas import COLLECTIONS
-from gapwatch.session import fresh_dir, read_table
+from gapwatch.session import fresh_dir, read_table, stage
 from gapwatch.sources.catalog import collection_extents, normalize_granules, page_entries
 from gapwatch.functions.times import parse_iso_wall
 from gapwatch.sources.requests import list_items, registration_items
@@ -92,7 +92,7 @@ def register_and_backfill(spark: SparkSession, tables_dir: str, out_dir: str | N
     collections = read_table(spark, tables_dir, "collections")
     new = labels.filter(F.col("status") == "new")
     seeds = new.select("collection_id", F.col("extent_start").alias("start_ts"), F.col("extent_end").alias("end_ts"))
-    granules = _catalog_granules_by_name(spark, tables_dir)
+    granules = stage(_catalog_granules_by_name(spark, tables_dir))
     new_gran = granules.join(new.select("short_name", "version", "collection_id"),
                              ["short_name", "version", "collection_id"], "left_semi")
     new_gaps = backfill(seeds, new_gran)

@@ -92,20 +92,20 @@ pg AS (
 # Canonical merge of a relation `src(collection_id, s, e)` by gaps and islands.
 _ISLANDS = """
 {name}_o AS (
-  SELECT collection_id, s, e,
-         max(e) OVER (PARTITION BY collection_id ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm
+  SELECT {part}, s, e,
+         max(e) OVER (PARTITION BY {part} ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm
   FROM {src} WHERE s < e
 ), {name}_f AS (
   SELECT *, sum(CASE WHEN pm IS NULL OR s > pm THEN 1 ELSE 0 END)
-            OVER (PARTITION BY collection_id ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS grp
+            OVER (PARTITION BY {part} ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS grp
   FROM {name}_o
 ), {name} AS (
-  SELECT collection_id, min(s) AS s, max(e) AS e FROM {name}_f GROUP BY collection_id, grp
+  SELECT {part}, min(s) AS s, max(e) AS e FROM {name}_f GROUP BY {part}, grp
 )"""
 
 
-def _islands(name: str, src: str) -> str:
-    return _ISLANDS.format(name=name, src=src)
+def _islands(name: str, src: str, part: str = "collection_id") -> str:
+    return _ISLANDS.format(name=name, src=src, part=part)
 
 
 # Elementary segments of `pts(collection_id, t)` (all cut points of a collection).
@@ -170,12 +170,12 @@ SEED_GAPS_SQL = """
 SELECT collection_id, temporal_extent_start AS start_ts, temporal_extent_end AS end_ts
 FROM collections WHERE temporal_extent_end IS NOT NULL"""
 
-BACKFILL_GAPS_SQL = "WITH " + _PAGES + """, reg AS (SELECT DISTINCT collection_id FROM collections
+_BACKFILL = _PAGES + """, breg AS (SELECT DISTINCT collection_id FROM collections
 ), ext AS (
   SELECT collection_id, temporal_extent_start AS es, temporal_extent_end AS ee FROM collections
   WHERE temporal_extent_end IS NOT NULL
 ), gr AS (
-  SELECT n.collection_id, n.start_ts AS s, n.end_ts AS e FROM normalized n JOIN reg USING (collection_id) WHERE valid
+  SELECT n.collection_id, n.start_ts AS s, n.end_ts AS e FROM normalized n JOIN breg USING (collection_id) WHERE valid
 ), """ + _islands("isl", "gr") + """, c AS (
   SELECT i.collection_id, greatest(i.s, x.es) AS s, least(i.e, x.ee) AS e, x.es, x.ee
   FROM isl i JOIN ext x USING (collection_id) WHERE i.s < x.ee AND i.e > x.es
@@ -184,10 +184,13 @@ BACKFILL_GAPS_SQL = "WITH " + _PAGES + """, reg AS (SELECT DISTINCT collection_i
 ), tails AS (
   SELECT x.collection_id, coalesce(m.me, x.es) AS gs, x.ee AS ge
   FROM ext x LEFT JOIN (SELECT collection_id, max(e) AS me FROM c GROUP BY 1) m USING (collection_id)
-)
-SELECT collection_id, gs AS start_ts, ge AS end_ts FROM (
-  SELECT collection_id, coalesce(pe, es) AS gs, s AS ge FROM b UNION ALL SELECT * FROM tails
-) WHERE gs < ge"""
+), rebuilt AS (
+  SELECT collection_id, gs AS start_ts, ge AS end_ts FROM (
+    SELECT collection_id, coalesce(pe, es) AS gs, s AS ge FROM b UNION ALL SELECT * FROM tails
+  ) WHERE gs < ge
+)"""
+
+BACKFILL_GAPS_SQL = "WITH " + _BACKFILL + "\nSELECT collection_id, start_ts, end_ts FROM rebuilt"
 
 _TOL = """
 tol AS (SELECT DISTINCT short_name, version_id, granule_gap FROM tolerances
@@ -349,7 +352,23 @@ SELECT min(sequence_number) AS first_sequence_number, count(*) AS deliveries, co
        count(DISTINCT sequence_number) AS sequence_numbers, max(receive_count) AS max_receive_count
 FROM b WHERE m IS NOT NULL GROUP BY m HAVING count(*) > 1"""
 
-REPLAY_GRANULE_EVENTS_SQL = "WITH " + _ROUTED + """, cuts AS (
+def _one_side_runs(old: str, new: str, col: str, old_label: str, new_label: str) -> str:
+    """Maximal intervals in exactly one of two canonical sets, labelled."""
+    return f""", cuts2 AS (
+  SELECT collection_id, start_ts AS t FROM {old} UNION ALL SELECT collection_id, end_ts FROM {old}
+  UNION ALL SELECT collection_id, start_ts FROM {new} UNION ALL SELECT collection_id, end_ts FROM {new}
+), """ + _segments("seg2", "cuts2") + f""", lab AS (
+  SELECT s.collection_id, s.s, s.e,
+    EXISTS (SELECT 1 FROM {old} o WHERE o.collection_id = s.collection_id AND o.start_ts <= s.s AND s.e <= o.end_ts) AS in_old,
+    EXISTS (SELECT 1 FROM {new} n WHERE n.collection_id = s.collection_id AND n.start_ts <= s.s AND s.e <= n.end_ts) AS in_new
+  FROM seg2 s WHERE s.e IS NOT NULL
+), one AS (
+  SELECT collection_id, CASE WHEN in_old THEN '{old_label}' ELSE '{new_label}' END AS {col}, s, e FROM lab WHERE in_old <> in_new
+), """ + _islands("diffs", "one", f"collection_id, {col}") + f"""
+SELECT collection_id, {col}, s AS start_ts, e AS end_ts FROM diffs"""
+
+
+_REPLAY = _ROUTED + """, cuts AS (
   SELECT collection_id, start_ts AS t FROM applicable UNION ALL SELECT collection_id, end_ts FROM applicable
   UNION ALL SELECT collection_id, start_ts FROM gaps UNION ALL SELECT collection_id, end_ts FROM gaps
 ), """ + _segments("seg", "cuts") + """, won AS (
@@ -361,7 +380,52 @@ REPLAY_GRANULE_EVENTS_SQL = "WITH " + _ROUTED + """, cuts AS (
   LEFT JOIN won w ON w.collection_id = s.collection_id AND w.s = s.s
   WHERE s.e IS NOT NULL AND (w.op = 'delete' OR (w.op IS NULL AND EXISTS (
     SELECT 1 FROM gaps g WHERE g.collection_id = s.collection_id AND g.start_ts <= s.s AND s.e <= g.end_ts)))
-), """ + _islands("out", "state") + """
+), """ + _islands("out", "state") + """, replayed AS (SELECT collection_id, s AS start_ts, e AS end_ts FROM out)"""
+
+REPLAY_GRANULE_EVENTS_SQL = "WITH " + _REPLAY + "\nSELECT collection_id, start_ts, end_ts FROM replayed"
+
+GAP_CHANGE_FEED_SQL = "WITH " + _REPLAY + ", gg AS (SELECT collection_id, start_ts AS s, end_ts AS e FROM gaps), " + _islands(
+    "oldm", "gg") + ", oldg AS (SELECT collection_id, s AS start_ts, e AS end_ts FROM oldm)" + _one_side_runs(
+    "oldg", "replayed", "change", "closed", "opened")
+
+RECONCILE_GAP_STATE_SQL = "WITH " + _BACKFILL + ", gg AS (SELECT collection_id, start_ts AS s, end_ts AS e FROM gaps), " + _islands(
+    "storedm", "gg") + ", stored AS (SELECT collection_id, s AS start_ts, e AS end_ts FROM storedm)" + _one_side_runs(
+    "stored", "rebuilt", "side", "stored_only", "rebuilt_only")
+
+REBUILD_LIVE_COVERAGE_GAPS_SQL = "WITH " + _ROUTED + ", " + _PAGES + """, latest AS (
+  SELECT collection_id, granule_id, arg_max(op, seq) AS op, arg_max(start_ts, seq) AS s, arg_max(end_ts, seq) AS e
+  FROM applicable GROUP BY 1, 2
+), live AS (
+  SELECT collection_id, s, e FROM latest WHERE op = 'ingest'
+  UNION ALL
+  SELECT n.collection_id, n.start_ts, n.end_ts FROM normalized n WHERE n.valid AND NOT EXISTS (
+    SELECT 1 FROM latest l WHERE l.collection_id = n.collection_id AND l.granule_id = n.granule_id)
+), ext AS (
+  SELECT collection_id, temporal_extent_start AS es, temporal_extent_end AS ee FROM collections
+  WHERE temporal_extent_end IS NOT NULL
+), """ + _islands("isl", "live") + """, c AS (
+  SELECT i.collection_id, greatest(i.s, x.es) AS s, least(i.e, x.ee) AS e, x.es, x.ee
+  FROM isl i JOIN ext x USING (collection_id) WHERE i.s < x.ee AND i.e > x.es
+), b AS (SELECT *, lag(e) OVER (PARTITION BY collection_id ORDER BY s) AS pe FROM c
+), tails AS (
+  SELECT x.collection_id, coalesce(m.me, x.es) AS gs, x.ee AS ge
+  FROM ext x LEFT JOIN (SELECT collection_id, max(e) AS me FROM c GROUP BY 1) m USING (collection_id)
+)
+SELECT collection_id, gs AS start_ts, ge AS end_ts FROM (
+  SELECT collection_id, coalesce(pe, es) AS gs, s AS ge FROM b UNION ALL SELECT * FROM tails
+) WHERE gs < ge"""
+
+FORCED_BACKFILL_SQL = "WITH " + _PAGES + """, freg AS (SELECT DISTINCT collection_id FROM collections
+), u AS (SELECT n.collection_id, n.start_ts AS s, n.end_ts AS e FROM normalized n JOIN freg USING (collection_id) WHERE valid
+), gg AS (SELECT collection_id, start_ts AS s, end_ts AS e FROM gaps JOIN freg USING (collection_id)
+), """ + _islands("cov", "u") + ", " + _islands("gm", "gg") + """, cuts AS (
+  SELECT collection_id, s AS t FROM cov UNION ALL SELECT collection_id, e FROM cov
+  UNION ALL SELECT collection_id, s FROM gm UNION ALL SELECT collection_id, e FROM gm
+), """ + _segments("seg", "cuts") + """, keep AS (
+  SELECT s.collection_id, s.s, s.e FROM seg s WHERE s.e IS NOT NULL
+   AND EXISTS (SELECT 1 FROM gm WHERE gm.collection_id = s.collection_id AND gm.s <= s.s AND s.e <= gm.e)
+   AND NOT EXISTS (SELECT 1 FROM cov WHERE cov.collection_id = s.collection_id AND cov.s <= s.s AND s.e <= cov.e)
+), """ + _islands("out", "keep") + """
 SELECT collection_id, s AS start_ts, e AS end_ts FROM out"""
 
 APPLY_INGEST_BATCH_SQL = "WITH " + _ROUTED + """, u AS (
@@ -413,7 +477,234 @@ SELECT ids.collection_id, coalesce(tot.us, 0) / 1e6 AS gap_seconds, coalesce(ex.
        (coalesce(tot.us, 0) - coalesce(ex.us, 0)) / 1e6 AS unexplained_seconds
 FROM ids LEFT JOIN tot USING (collection_id) LEFT JOIN ex USING (collection_id)"""
 
+_ISO_UTC_DATE = r"'^\d{4}-\d{2}-\d{2}$'"
+_ISO_UTC_TIME = r"'^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$'"
+
+
+def _utc(x: str) -> str:
+    return (f"(CASE WHEN regexp_matches({x}, {_ISO_UTC_DATE}) THEN TRY_CAST({x} AS TIMESTAMP) "
+            f"WHEN regexp_matches({x}, {_ISO_UTC_TIME}) THEN TRY_CAST(replace(regexp_replace({x}, "
+            f"'(Z|[+-]\\d{{2}}:\\d{{2}})$', ''), 'T', ' ') AS TIMESTAMP) - (CASE WHEN regexp_matches({x}, "
+            f"'[+-]\\d{{2}}:\\d{{2}}$') THEN (CASE WHEN substr({x}, -6, 1) = '-' THEN -1 ELSE 1 END) * "
+            f"(CAST(substr({x}, -5, 2) AS INTEGER) * 60 + CAST(substr({x}, -2, 2) AS INTEGER)) ELSE 0 END) "
+            f"* INTERVAL 1 MINUTE END)")
+
+
+_REG_ITEMS = """
+rp AS (
+  SELECT request_id, received_at, CASE WHEN json_valid(body) THEN body END AS b FROM registration_requests
+  WHERE http_method = 'POST'
+), rok AS (
+  SELECT * FROM rp WHERE b IS NOT NULL AND json_type(b) = 'OBJECT' AND json_type(b, '$.collections') = 'ARRAY'
+), rix AS (
+  SELECT request_id, received_at, b ->> '$.backfill' AS backfill, b,
+         unnest(range(CAST(json_array_length(b, '$.collections') AS BIGINT))) AS i FROM rok
+), rit AS (
+  SELECT request_id, received_at, backfill, CAST(i AS INTEGER) AS item_index,
+         json_extract(b, '$.collections[' || i || ']') AS item FROM rix
+), rbad AS (
+  SELECT DISTINCT request_id FROM rit
+  WHERE json_type(item) <> 'OBJECT' OR (item ->> '$.short_name') IS NULL OR (item ->> '$.version') IS NULL
+), reg_items AS (
+  SELECT request_id, received_at, item_index, item ->> '$.short_name' AS short_name, item ->> '$.version' AS version,
+    (item ->> '$.short_name') || '___' || replace(item ->> '$.version', '.', '_') AS collection_id,
+    CASE WHEN regexp_matches(item ->> '$.tolerance', '^[0-9]+$') THEN TRY_CAST(item ->> '$.tolerance' AS BIGINT) END
+      AS tolerance,
+    backfill
+  FROM rit WHERE request_id NOT IN (SELECT request_id FROM rbad)
+)"""
+
+_EXTENTS = f"""
+dp AS (
+  SELECT short_name, version, fetched_at, body FROM collection_docs WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+), dn AS (
+  SELECT DISTINCT ON (short_name, version) * FROM dp ORDER BY short_name, version, fetched_at DESC, body DESC
+), dr AS (
+  SELECT short_name, version, json_extract(body, '$.items[0].umm.TemporalExtents[0].RangeDateTimes[0]') AS rg FROM dn
+), extents AS (
+  SELECT short_name, version, short_name || '___' || replace(version, '.', '_') AS collection_id,
+    coalesce(rg IS NOT NULL AND json_type(rg) <> 'NULL', FALSE) AS found,
+    CASE WHEN rg IS NOT NULL AND json_type(rg) <> 'NULL' THEN {_wall("(rg ->> '$.BeginningDateTime')")} END AS extent_start,
+    CASE WHEN rg IS NOT NULL AND json_type(rg) <> 'NULL' THEN
+      CASE WHEN (rg ->> '$.EndingDateTime') IS NULL THEN TIMESTAMP '9999-12-31 23:59:59.999999'
+           ELSE {_wall("(rg ->> '$.EndingDateTime')")} END END AS extent_end
+  FROM dr
+)"""
+
+DECODE_REGISTRATION_REQUESTS_SQL = "WITH " + _REG_ITEMS + """
+SELECT request_id, item_index, short_name, version, collection_id, tolerance, backfill FROM reg_items"""
+
+DECODE_REASON_REQUESTS_SQL = f"""
+WITH rp AS (
+  SELECT request_id, CASE WHEN json_valid(body) THEN body END AS b FROM reason_requests
+), rok AS (
+  SELECT * FROM rp WHERE b IS NOT NULL AND json_type(b) = 'OBJECT' AND json_type(b, '$.reasons') = 'ARRAY'
+), rix AS (
+  SELECT request_id, b, unnest(range(CAST(json_array_length(b, '$.reasons') AS BIGINT))) AS i FROM rok
+), it AS (
+  SELECT request_id, CAST(i AS INTEGER) AS item_index, json_extract(b, '$.reasons[' || i || ']') AS item FROM rix
+)
+SELECT request_id, item_index,
+  (item ->> '$.shortname') || '___' || replace(item ->> '$.version', '.', '_') AS collection_id,
+  {_utc("(item ->> '$.start_ts')")} AS start_ts, {_utc("(item ->> '$.end_ts')")} AS end_ts,
+  item ->> '$.reason' AS reason
+FROM it"""
+
+READ_COLLECTION_EXTENTS_SQL = "WITH " + _EXTENTS + """
+SELECT collection_id, found, extent_start, extent_end FROM extents"""
+
+EXTENT_MISMATCHES_SQL = "WITH " + _EXTENTS + """
+SELECT c.collection_id, c.temporal_extent_start AS registered_start, c.temporal_extent_end AS registered_end,
+       x.extent_start AS catalog_start, x.extent_end AS catalog_end
+FROM collections c JOIN extents x USING (collection_id)
+WHERE x.found AND (c.temporal_extent_start IS DISTINCT FROM x.extent_start OR c.temporal_extent_end IS NULL
+                   OR c.temporal_extent_end IS DISTINCT FROM x.extent_end)"""
+
+REGISTER_COLLECTIONS_SQL = "WITH " + _REG_ITEMS + ", " + _EXTENTS + """, known AS (SELECT DISTINCT collection_id FROM collections
+), firsts AS (
+  SELECT collection_id, min((received_at, request_id, item_index)) AS f FROM reg_items GROUP BY 1
+), lab AS (
+  SELECT i.*, x.extent_start, x.extent_end, (k.collection_id IS NOT NULL) AS is_known,
+    (x.found IS TRUE) AS has_extent, ((i.received_at, i.request_id, i.item_index) = fi.f) AS is_first
+  FROM reg_items i LEFT JOIN known k USING (collection_id)
+  LEFT JOIN extents x ON x.short_name = i.short_name AND x.version = i.version
+  LEFT JOIN firsts fi USING (collection_id)
+)
+SELECT request_id, item_index, collection_id,
+  CASE WHEN NOT is_known AND has_extent AND is_first THEN 'new'
+       WHEN NOT is_known AND NOT has_extent THEN 'not_found'
+       WHEN lower(backfill) = 'force' THEN 'force' ELSE 'skip' END AS status,
+  CASE WHEN NOT is_known AND has_extent AND is_first THEN extent_start END AS extent_start,
+  CASE WHEN NOT is_known AND has_extent AND is_first THEN extent_end END AS extent_end
+FROM lab"""
+
+UPSERT_TOLERANCES_SQL = "WITH " + _REG_ITEMS + """, w AS (
+  SELECT short_name, version AS version_id, arg_max(tolerance, (received_at, request_id, item_index)) AS t
+  FROM reg_items WHERE tolerance IS NOT NULL GROUP BY 1, 2
+), st AS (SELECT DISTINCT short_name, version_id, granule_gap FROM tolerances)
+SELECT coalesce(st.short_name, w.short_name) AS short_name, coalesce(st.version_id, w.version_id) AS version_id,
+       coalesce(w.t, st.granule_gap) AS granule_gap
+FROM st FULL OUTER JOIN w ON st.short_name = w.short_name AND st.version_id = w.version_id"""
+
+BULK_REGISTER_FROM_LISTS_SQL = """
+WITH l AS (SELECT DISTINCT ON (file_name, line_no) * FROM collection_lists),
+f AS (SELECT file_name, min(line_no) AS fl FROM l GROUP BY 1),
+x AS (SELECT l.*, string_split(line, ',') AS parts, fl FROM l JOIN f USING (file_name))
+SELECT file_name, line_no, regexp_replace(parts[1], '^\\s+|\\s+$', '', 'g') AS short_name,
+  regexp_replace(parts[2], '^\\s+|\\s+$', '', 'g') AS version,
+  CASE WHEN regexp_matches(regexp_replace(parts[3], '^\\s+|\\s+$', '', 'g'), '^[+-]?[0-9]+$')
+       THEN TRY_CAST(regexp_replace(parts[3], '^\\s+|\\s+$', '', 'g') AS BIGINT) END AS tolerance
+FROM x WHERE NOT (line_no = fl AND lower(parts[1]) IN ('short_name', 'shortname', 'name')) AND len(parts) >= 2"""
+
+UNREGISTERED_EVENT_COLLECTIONS_SQL = "WITH " + _ROUTED + """, un AS (
+  SELECT r.*, CASE WHEN strpos(raw_collection_id, '___') > 0 THEN
+      regexp_extract(raw_collection_id, '^(.*)___(.*)$', 1) || '___' || replace(regexp_extract(raw_collection_id, '^(.*)___(.*)$', 2), '.', '_')
+    END AS alt
+  FROM routed r WHERE collection_id IS NOT NULL AND collection_id NOT IN (SELECT collection_id FROM reg)
+)
+SELECT collection_id, count(*) AS events, min(sent_at) AS first_sent_at, max(sent_at) AS last_sent_at,
+       bool_or(coalesce(alt IN (SELECT collection_id FROM reg), FALSE)) AS version_only_match
+FROM un GROUP BY 1"""
+
+AFFECTED_GAPS_SQL = "WITH " + _ROUTED + """
+SELECT DISTINCT g.gap_id, a.op, g.collection_id, g.start_ts, g.end_ts
+FROM gaps g JOIN applicable a ON a.collection_id = g.collection_id
+ AND ((a.op = 'ingest' AND a.start_ts < g.end_ts AND g.start_ts < a.end_ts)
+   OR (a.op = 'delete' AND a.start_ts <= g.end_ts AND g.start_ts <= a.end_ts))"""
+
+DELETION_OVERLAP_WARNINGS_SQL = "WITH " + _ROUTED + """
+SELECT DISTINCT a.collection_id, a.granule_start, a.granule_end, g.start_ts AS gap_start, g.end_ts AS gap_end
+FROM applicable a JOIN gaps g ON a.op = 'delete' AND a.collection_id = g.collection_id
+ AND a.start_ts < g.end_ts AND g.start_ts < a.end_ts"""
+
+
+ESTIMATE_GRANULE_CADENCE_SQL = "WITH " + _PAGES + """, st AS (SELECT DISTINCT collection_id, start_ts FROM normalized WHERE valid
+), d AS (
+  SELECT collection_id, epoch_us(lead(start_ts) OVER (PARTITION BY collection_id ORDER BY start_ts)) - epoch_us(start_ts) AS diff
+  FROM st
+), k AS (SELECT collection_id, count(*) AS n FROM st GROUP BY 1
+), r AS (
+  SELECT collection_id, diff, row_number() OVER (PARTITION BY collection_id ORDER BY diff) AS rn FROM d WHERE diff IS NOT NULL
+)
+SELECT r.collection_id, k.n AS granules, r.diff / 1e6 AS cadence_seconds FROM r JOIN k USING (collection_id)
+WHERE k.n >= 2 AND r.rn = CAST(ceil((k.n - 1) / 2.0) AS BIGINT)"""
+
+GAP_TIME_BY_REASON_SQL = """
+WITH p AS (
+  SELECT DISTINCT g.gap_id, g.collection_id, greatest(g.start_ts, r.start_ts) AS s, least(g.end_ts, r.end_ts) AS e, r.reason
+  FROM gaps g JOIN reasons r ON r.collection_id = g.collection_id AND r.start_ts < g.end_ts AND g.start_ts < r.end_ts
+)
+SELECT lower(regexp_replace(reason, '^\\s+|\\s+$', '', 'g')) AS reason_key, sum(epoch_us(e) - epoch_us(s)) / 1e6 AS explained_seconds,
+       count(DISTINCT gap_id) AS gaps, count(DISTINCT collection_id) AS collections
+FROM p GROUP BY 1"""
+
+REPORT_STATUS_SQL = "WITH w AS (" + WEEKLY_GAP_REPORT_SQL + """), n AS (SELECT collection_id, count(*) AS rows FROM w GROUP BY 1)
+SELECT c.collection_id,
+  CAST(CASE WHEN strpos(c.collection_id, '___') = 0 THEN 0 ELSE coalesce(n.rows, 0) END AS BIGINT) AS row_count,
+  CASE WHEN strpos(c.collection_id, '___') > 0 THEN regexp_extract(c.collection_id, '^(.*)___(.*)$', 1) || '_'
+       || regexp_extract(c.collection_id, '^(.*)___(.*)$', 2) || '_filtered_time_gaps.csv' END AS report_name,
+  CASE WHEN strpos(c.collection_id, '___') = 0 THEN 'invalid_format' WHEN coalesce(n.rows, 0) > 0 THEN 'uploaded'
+       ELSE 'no gaps' END AS status
+FROM collections c LEFT JOIN n USING (collection_id)"""
+
+DOWNLOAD_GAP_REPORT_SQL = "WITH w AS (" + WEEKLY_GAP_REPORT_SQL + """)
+SELECT CAST(row_number() OVER (ORDER BY CAST(gap_begin AS TIMESTAMP), CAST(gap_end AS TIMESTAMP)) AS INTEGER) AS line_no,
+       gap_begin, gap_end
+FROM w WHERE collection_id = 'GNSSRO_ATMPRF_L1B___2_0_1'"""
+
+QUERY_COLLECTION_GAPS_SQL = "WITH q AS (" + _main_read(None, None, False) + """)
+SELECT start_ts, end_ts, reason FROM q WHERE collection_id = 'GNSSRO_ATMPRF_L1B___2_0_1'"""
+
+AUDIT_CONSTRAINTS_SQL = """
+SELECT 'collections' AS table_name, collection_id, temporal_extent_start AS start_ts, temporal_extent_end AS end_ts,
+       'start_before_end' AS rule FROM collections
+WHERE temporal_extent_end IS NOT NULL AND NOT (temporal_extent_end > temporal_extent_start)
+UNION ALL SELECT 'collections', collection_id, temporal_extent_start, temporal_extent_end, 'id_too_long' FROM collections
+WHERE length(collection_id) > 255
+UNION ALL SELECT 'gaps', collection_id, start_ts, end_ts, 'start_before_end' FROM gaps WHERE start_ts >= end_ts
+UNION ALL SELECT 'gaps', collection_id, start_ts, end_ts, 'unregistered' FROM gaps
+WHERE collection_id NOT IN (SELECT collection_id FROM collections)
+UNION ALL SELECT 'gaps', collection_id, start_ts, end_ts, 'duplicate' FROM (
+  SELECT *, count(*) OVER (PARTITION BY collection_id, start_ts, end_ts) AS n FROM gaps) WHERE n > 1
+UNION ALL SELECT 'reasons', collection_id, start_ts, end_ts, 'start_before_end' FROM reasons WHERE start_ts >= end_ts
+UNION ALL SELECT 'reasons', collection_id, start_ts, end_ts, 'min_length' FROM reasons
+WHERE epoch_us(end_ts) - epoch_us(start_ts) < 1000000
+UNION ALL SELECT 'reasons', collection_id, start_ts, end_ts, 'reason_too_long' FROM reasons WHERE length(reason) > 255
+UNION ALL SELECT 'reasons', collection_id, start_ts, end_ts, 'duplicate' FROM (
+  SELECT *, count(*) OVER (PARTITION BY collection_id, start_ts, end_ts) AS n FROM reasons) WHERE n > 1"""
+
+DROP_COLLECTIONS_SQL = """
+SELECT * FROM collections
+WHERE NOT (strpos(collection_id, '___') > 0 AND starts_with(regexp_extract(collection_id, '^(.*)___(.*)$', 1), 'OCNSST'))"""
+
+SAVE_AND_LOAD_GAP_TABLES_SQL = "SELECT gap_id, collection_id, start_ts, end_ts FROM gaps"
+
 ORACLES: dict[str, str] = {
+    "decode_registration_requests": DECODE_REGISTRATION_REQUESTS_SQL,
+    "decode_reason_requests": DECODE_REASON_REQUESTS_SQL,
+    "read_collection_extents": READ_COLLECTION_EXTENTS_SQL,
+    "extent_mismatches": EXTENT_MISMATCHES_SQL,
+    "register_collections": REGISTER_COLLECTIONS_SQL,
+    "upsert_tolerances": UPSERT_TOLERANCES_SQL,
+    "bulk_register_from_lists": BULK_REGISTER_FROM_LISTS_SQL,
+    "unregistered_event_collections": UNREGISTERED_EVENT_COLLECTIONS_SQL,
+    "affected_gaps": AFFECTED_GAPS_SQL,
+    "deletion_overlap_warnings": DELETION_OVERLAP_WARNINGS_SQL,
+    "gap_change_feed": GAP_CHANGE_FEED_SQL,
+    "reconcile_gap_state": RECONCILE_GAP_STATE_SQL,
+    "rebuild_live_coverage_gaps": REBUILD_LIVE_COVERAGE_GAPS_SQL,
+    "forced_backfill": FORCED_BACKFILL_SQL,
+    "staged_backfill": BACKFILL_GAPS_SQL,
+    "maintain_gaps_stream": REPLAY_GRANULE_EVENTS_SQL,
+    "stream_dead_letters": DEAD_LETTER_MESSAGES_SQL,
+    "estimate_granule_cadence": ESTIMATE_GRANULE_CADENCE_SQL,
+    "gap_time_by_reason": GAP_TIME_BY_REASON_SQL,
+    "report_status": REPORT_STATUS_SQL,
+    "download_gap_report": DOWNLOAD_GAP_REPORT_SQL,
+    "query_collection_gaps": QUERY_COLLECTION_GAPS_SQL,
+    "audit_constraints": AUDIT_CONSTRAINTS_SQL,
+    "drop_collections": DROP_COLLECTIONS_SQL,
+    "save_and_load_gap_tables": SAVE_AND_LOAD_GAP_TABLES_SQL,
     "decode_granule_messages": DECODE_GRANULE_MESSAGES_SQL,
     "route_granule_events": ROUTE_GRANULE_EVENTS_SQL,
     "split_registered_events": SPLIT_REGISTERED_EVENTS_SQL,

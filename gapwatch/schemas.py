@@ -44,12 +44,15 @@ TABLES: dict[str, T.StructType] = {
 
 # Notification body: {"Type", "MessageId", "TopicArn", "Message", "Timestamp"}; Message is a JSON string.
 NOTIFICATION_BODY = _struct(("Message", S), ("_corrupt_record", S))
-# Message: {"event": ..., "record": {...}}; record is kept as raw JSON text and decoded separately.
-NOTIFICATION_MESSAGE = _struct(("event", S), ("record", S), ("_corrupt_record", S))
+# Message: {"event": ..., "record": {...}}.  A record that is not an object makes the message
+# corrupt, so one parse both decodes it and checks its shape.
 NOTIFICATION_RECORD = _struct(
     ("beginningDateTime", S), ("endingDateTime", S), ("collectionId", S), ("granuleId", S),
-    ("status", S), ("execution", S), ("_corrupt_record", S),
+    ("status", S), ("execution", S),
 )
+NOTIFICATION_MESSAGE = T.StructType([
+    T.StructField("event", S), T.StructField("record", NOTIFICATION_RECORD), T.StructField("_corrupt_record", S),
+])
 
 # Catalog search page: {"feed": {"entry": [{"id", "title", "time_start", "time_end"}]}}.
 PAGE_ENTRY = _struct(("id", S), ("title", S), ("time_start", S), ("time_end", S))

@@ -39,7 +39,12 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
     ``end_ts`` is the inclusive catalogued end.  Repeated entries and refetched pages
     collapse.
     """
-    return page_entries(pages).select(
+    return flatten_entries(page_entries(pages))
+
+
+def flatten_entries(entries: DataFrame) -> DataFrame:
+    """:func:`flatten_pages` from already exploded :func:`page_entries` rows."""
+    return entries.select(
         "collection_id", F.col("entry_id").alias("granule_id"),
         parse_iso_wall("time_start").alias("start_ts"), parse_iso_wall("time_end").alias("end_ts"),
     ).distinct()
@@ -63,10 +68,10 @@ def catalog_granules(pages: DataFrame) -> DataFrame:
     return normalize_granules(flatten_pages(pages)).filter("valid").drop("valid")
 
 
-def skipped_entries(pages: DataFrame) -> DataFrame:
-    """Per collection, how many catalogue entries a backfill skips and why
-    (``missing_time``, ``bad_time``, ``start_after_end``)."""
-    e = page_entries(pages).select(
+def skipped_entries(entries: DataFrame) -> DataFrame:
+    """Per collection, how many catalogue entries (:func:`page_entries` rows) a backfill
+    skips and why (``missing_time``, ``bad_time``, ``start_after_end``)."""
+    e = entries.select(
         "collection_id", "time_start", "time_end",
         parse_iso_wall("time_start").alias("s"), parse_iso_wall("time_end").alias("e"),
     )

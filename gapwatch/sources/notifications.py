@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from gapwatch.constants import DEFAULT_INGEST_PREFIXES
 from gapwatch.functions.ids import sanitize_dots
 from gapwatch.functions.times import normalize_end, parse_iso_wall
-from gapwatch.schemas import NOTIFICATION_BODY, NOTIFICATION_MESSAGE, NOTIFICATION_RECORD
+from gapwatch.schemas import NOTIFICATION_BODY, NOTIFICATION_MESSAGE
+from gapwatch.session import stage
 
 DECODED_COLUMNS = [
     "message_id", "receive_count", "sequence_number", "decoded", "event", "status", "execution",
@@ -38,11 +39,10 @@ def decode_notifications(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     body = F.from_json("body", NOTIFICATION_BODY)
     d = src.withColumn("_b", body)
     d = d.withColumn("_m", F.from_json(F.col("_b.Message"), NOTIFICATION_MESSAGE))
-    d = d.withColumn("_r", F.from_json(F.col("_m.record"), NOTIFICATION_RECORD))
+    d = d.withColumn("_r", F.col("_m.record"))
     decoded = (
         F.col("_b").isNotNull() & F.col("_b._corrupt_record").isNull() & F.col("_b.Message").isNotNull()
         & F.col("_m").isNotNull() & F.col("_m._corrupt_record").isNull() & F.col("_m.record").isNotNull()
-        & F.col("_r").isNotNull() & F.col("_r._corrupt_record").isNull()
     )
     d = d.withColumn("decoded", F.coalesce(decoded, F.lit(False)))
 
@@ -124,6 +124,8 @@ def dead_letters(decoded: DataFrame, registered: DataFrame,
     ``'unregistered'`` or ``'bad_time'`` (first matching cause).  Dropped rows and rows
     with no cause give nothing."""
     base = decoded.dropDuplicates(["sequence_number"]) if dedupe else decoded
+    if not base.isStreaming:  # a batch input feeds two branches: decode it once
+        base = stage(base)
     bad = base.filter(~F.col("decoded")).select(
         "sequence_number", "message_id", F.lit(None).cast("string").alias("collection_id"),
         F.lit("undecodable").alias("error"),
