@@ -19,8 +19,12 @@ def registered(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def routed_events(spark: SparkSession, tables_dir: str, prefixes=DEFAULT_INGEST_PREFIXES) -> DataFrame:
-    """Decoded notifications routed as ingest or delete, one per sequence number."""
-    return route_events(decode_notifications(read_table(spark, tables_dir, "granule_messages")), prefixes)
+    """Decoded notifications routed as ingest or delete, one per sequence number.
+
+    Redeliveries share a sequence number, so the one de-duplication by sequence number
+    after routing also covers repeated deliveries."""
+    return route_events(decode_notifications(read_table(spark, tables_dir, "granule_messages"), dedupe=False),
+                        prefixes)
 
 
 def classified_events(spark: SparkSession, tables_dir: str, prefixes=DEFAULT_INGEST_PREFIXES) -> DataFrame:

@@ -33,11 +33,11 @@ def decode_notifications(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     turned into ``_`` (case and white space kept); times are ISO wall times with any zone
     suffix ignored, and ``end_ts`` is the raw inclusive end.  ``sent_at`` and the
     ``message`` text are kept for downstream reports.  With ``dedupe`` each
-    ``(message_id, receive_count)`` (one delivery) appears once.
+    ``(message_id, receive_count)`` (one delivery) appears once; de-duplication runs
+    after decoding, so the shuffle carries decoded columns, not raw bodies.
     """
-    src = raw.dropDuplicates(["message_id", "receive_count"]) if dedupe else raw
     body = F.from_json("body", NOTIFICATION_BODY)
-    d = src.withColumn("_b", body)
+    d = raw.withColumn("_b", body)
     d = d.withColumn("_m", F.from_json(F.col("_b.Message"), NOTIFICATION_MESSAGE))
     d = d.withColumn("_r", F.col("_m.record"))
     decoded = (
@@ -50,7 +50,7 @@ def decode_notifications(raw: DataFrame, dedupe: bool = True) -> DataFrame:
         return F.when(F.col("decoded"), c)
 
     raw_id = keep(F.col("_r.collectionId"))
-    return d.select(
+    out = d.select(
         "message_id", "receive_count", "sequence_number", "sent_at", "decoded",
         keep(F.col("_m.event")).alias("event"),
         keep(F.col("_r.status")).alias("status"),
@@ -62,6 +62,7 @@ def decode_notifications(raw: DataFrame, dedupe: bool = True) -> DataFrame:
         parse_iso_wall(keep(F.col("_r.endingDateTime"))).alias("end_ts"),
         F.when(F.col("_b._corrupt_record").isNull(), F.col("_b.Message")).alias("message"),
     )
+    return out.dropDuplicates(["message_id", "receive_count"]) if dedupe else out
 
 
 def operation(prefixes: Sequence[str] = DEFAULT_INGEST_PREFIXES):
