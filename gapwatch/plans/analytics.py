@@ -99,3 +99,33 @@ def approx_gap_length_quantiles(spark: SparkSession, tables_dir: str, as_of=REPO
     return g.groupBy("collection_id").agg(F.count(F.lit(1)).alias("gaps"), qs.alias("_q")).select(
         "collection_id", "gaps", F.col("_q")[0].alias("p50_seconds"), F.col("_q")[1].alias("p90_seconds"),
         F.col("_q")[2].alias("p99_seconds"))
+
+
+def yearly_coverage(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Per registered collection and calendar year of its extent: seconds of extent in the
+    year, seconds of stored gap time in it (gaps merged, clipped to the extent, each
+    instant once) and the covered fraction.  An open extent ends at ``as_of``; a null end
+    gives no rows.  Years are wall-clock calendar years.
+    """
+    c = read_table(spark, tables_dir, "collections").filter(F.col("temporal_extent_end").isNotNull())
+    span_end = F.when(is_open_end("temporal_extent_end"), to_ntz(as_of)).otherwise(F.col("temporal_extent_end"))
+    spans = small_side(c.select("collection_id", F.col("temporal_extent_start").alias("_s"), span_end.alias("_e"))
+                       .filter(F.col("_s") < F.col("_e")))
+    gaps = merge_intervals(read_table(spark, tables_dir, "gaps")).join(spans, "collection_id")
+    clipped = gaps.select("collection_id", F.greatest("start_ts", "_s").alias("s"), F.least("end_ts", "_e").alias("e")
+                          ).filter(F.col("s") < F.col("e"))
+
+    def by_year(df: DataFrame, s: str, e: str, out: str) -> DataFrame:
+        last = from_micros(micros(e) - F.lit(1))
+        d = df.withColumn("year", F.explode(F.sequence(F.year(s), F.year(last))))
+        y0 = F.make_timestamp_ntz(F.col("year"), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+        y1 = F.make_timestamp_ntz(F.col("year") + 1, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+        part = micros_between(F.greatest(F.col(s), y0), F.least(F.col(e), y1))
+        return d.groupBy("collection_id", "year").agg((F.sum(part) / F.lit(1e6)).alias(out))
+
+    extent = by_year(spans, "_s", "_e", "extent_seconds")
+    gap = by_year(clipped, "s", "e", "gap_seconds")
+    d = extent.join(gap, ["collection_id", "year"], "left").withColumn(
+        "gap_seconds", F.coalesce(F.col("gap_seconds"), F.lit(0.0)))
+    return d.select("collection_id", F.col("year").cast("int").alias("year"), "extent_seconds", "gap_seconds",
+                    (F.lit(1.0) - F.col("gap_seconds") / F.col("extent_seconds")).alias("covered_fraction"))

@@ -11,6 +11,7 @@ from gapwatch.operators import maintain as mt
 from gapwatch.operators.intervals import difference_sides, subtract_intervals
 from gapwatch.operators.registry import seed_gaps, split_extents
 from gapwatch.plans.common import REPORT_AS_OF, applicable_events, classified_events, registered
+from gapwatch.sources.notifications import valid_events
 from gapwatch.schemas import GAPS
 from gapwatch.session import fresh_dir, read_table, small_side, stage
 from gapwatch.sources.catalog import (
@@ -97,8 +98,9 @@ def staged_backfill(spark: SparkSession, tables_dir: str, n: int = 4, as_of=REPO
     return _read_intervals(spark, state_path)
 
 
-def _batch(spark: SparkSession, tables_dir: str, op: str) -> DataFrame:
-    return applicable_events(spark, tables_dir).filter(F.col("op") == op)
+def _batch(spark: SparkSession, tables_dir: str, op: str, classified: DataFrame | None = None) -> DataFrame:
+    events = valid_events(classified) if classified is not None else applicable_events(spark, tables_dir)
+    return events.filter(F.col("op") == op)
 
 
 def apply_ingest_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -109,10 +111,11 @@ def apply_ingest_batch(spark: SparkSession, tables_dir: str, out_dir: str | None
     with their ``message_id`` and cause to ``<out_dir>/left_out``.
     """
     root = out_dir or fresh_dir(spark, "ingest")
-    ev = classified_events(spark, tables_dir).filter(F.col("op") == "ingest")
+    classified = classified_events(spark, tables_dir)
+    ev = classified.filter(F.col("op") == "ingest")
     ev.filter(F.col("error").isNotNull()).select("sequence_number", "message_id", "collection_id", "error").write.mode(
         "errorifexists").parquet(f"{root}/left_out")
-    gaps = mt.apply_ingest(read_table(spark, tables_dir, "gaps"), _batch(spark, tables_dir, "ingest"))
+    gaps = mt.apply_ingest(read_table(spark, tables_dir, "gaps"), _batch(spark, tables_dir, "ingest", classified))
     return _read_intervals(spark, save_version(gaps, f"{root}/gaps"))
 
 

@@ -173,9 +173,9 @@ def _accept_in_order(spark: SparkSession, items: DataFrame) -> DataFrame:
         if undecided_before.limit(1).count() == 0:
             break
         e = edges.join(status.select(F.col("request_id").alias("earlier"), F.col("st").alias("est")), "earlier")
-        verdict = e.groupBy("later").agg(
+        decision = e.groupBy("later").agg(
             F.max(F.col("est") == "A").alias("_any_acc"), F.min(F.col("est") == "R").alias("_all_rej"))
-        status = status.join(verdict.withColumnRenamed("later", "request_id"), "request_id", "left").select(
+        status = status.join(decision.withColumnRenamed("later", "request_id"), "request_id", "left").select(
             "request_id",
             F.when(F.col("st") != "U", F.col("st"))
             .when(F.coalesce(F.col("_any_acc"), F.lit(False)), F.lit("R"))
@@ -198,8 +198,8 @@ def add_known_gaps(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     items, _ = reason_items(read_table(spark, tables_dir, "reason_requests"))
     reasons = read_table(spark, tables_dir, "reasons")
     ruled = _static_rules(items, reasons, registered(spark, tables_dir)).checkpoint()
-    verdict = _accept_in_order(spark, ruled)
-    out = ruled.join(verdict, "request_id", "left").withColumn("accepted", F.coalesce("accepted", F.lit(False)))
+    decisions = _accept_in_order(spark, ruled)
+    out = ruled.join(decisions, "request_id", "left").withColumn("accepted", F.coalesce("accepted", F.lit(False)))
     out = out.checkpoint()
     root = out_dir or fresh_dir(spark, "reasons")
     new_rows = out.filter("accepted").select(*REASONS.fieldNames())

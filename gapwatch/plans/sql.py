@@ -679,6 +679,31 @@ WHERE NOT (strpos(collection_id, '___') > 0 AND starts_with(regexp_extract(colle
 
 SAVE_AND_LOAD_GAP_TABLES_SQL = "SELECT gap_id, collection_id, start_ts, end_ts FROM gaps"
 
+YEARLY_COVERAGE_SQL = f"""
+WITH sp AS (
+  SELECT collection_id, temporal_extent_start AS s,
+         CASE WHEN year(temporal_extent_end) = {OPEN_YEAR} THEN {AS_OF} ELSE temporal_extent_end END AS e
+  FROM collections WHERE temporal_extent_end IS NOT NULL
+), spv AS (SELECT * FROM sp WHERE s < e
+), gg AS (SELECT collection_id, start_ts AS s, end_ts AS e FROM gaps
+), """ + _islands("gm", "gg") + """, cl AS (
+  SELECT g.collection_id, greatest(g.s, p.s) AS s, least(g.e, p.e) AS e FROM gm g JOIN spv p USING (collection_id)
+  WHERE greatest(g.s, p.s) < least(g.e, p.e)
+), yrs AS (
+  SELECT collection_id, s, e, unnest(range(year(s), year(e - INTERVAL 1 MICROSECOND) + 1)) AS y FROM spv
+), gy AS (
+  SELECT collection_id, s, e, unnest(range(year(s), year(e - INTERVAL 1 MICROSECOND) + 1)) AS y FROM cl
+), ex AS (
+  SELECT collection_id, y, sum(epoch_us(least(e, make_timestamp(y + 1, 1, 1, 0, 0, 0)))
+         - epoch_us(greatest(s, make_timestamp(y, 1, 1, 0, 0, 0)))) / 1e6 AS xs FROM yrs GROUP BY 1, 2
+), gs AS (
+  SELECT collection_id, y, sum(epoch_us(least(e, make_timestamp(y + 1, 1, 1, 0, 0, 0)))
+         - epoch_us(greatest(s, make_timestamp(y, 1, 1, 0, 0, 0)))) / 1e6 AS g FROM gy GROUP BY 1, 2
+)
+SELECT ex.collection_id, CAST(ex.y AS INTEGER) AS year, ex.xs AS extent_seconds, coalesce(gs.g, 0.0) AS gap_seconds,
+       1 - coalesce(gs.g, 0.0) / ex.xs AS covered_fraction
+FROM ex LEFT JOIN gs USING (collection_id, y)"""
+
 ORACLES: dict[str, str] = {
     "decode_registration_requests": DECODE_REGISTRATION_REQUESTS_SQL,
     "decode_reason_requests": DECODE_REASON_REQUESTS_SQL,
@@ -705,6 +730,7 @@ ORACLES: dict[str, str] = {
     "audit_constraints": AUDIT_CONSTRAINTS_SQL,
     "drop_collections": DROP_COLLECTIONS_SQL,
     "save_and_load_gap_tables": SAVE_AND_LOAD_GAP_TABLES_SQL,
+    "yearly_coverage": YEARLY_COVERAGE_SQL,
     "decode_granule_messages": DECODE_GRANULE_MESSAGES_SQL,
     "route_granule_events": ROUTE_GRANULE_EVENTS_SQL,
     "split_registered_events": SPLIT_REGISTERED_EVENTS_SQL,

@@ -19,9 +19,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     neither is set (a local session) is a private folder created and registered.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
     if configured:
+        if not current:  # set on the session only: let Dataset.checkpoint() use it too
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     local = tempfile.mkdtemp(prefix="gapwatch-checkpoints-")
@@ -62,3 +64,17 @@ def stage(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small input over all cores before CPU-heavy row work (JSON decoding).
+
+    A table stored as a few large row groups is scanned by as few tasks, which would
+    parse every document on one or two cores.  Only when the scan yields fewer tasks than
+    the default parallelism is the input redistributed round-robin; large inputs already
+    have enough splits and are left as they are (no extra shuffle).
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

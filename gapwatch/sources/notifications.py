@@ -17,7 +17,7 @@ from gapwatch.constants import DEFAULT_INGEST_PREFIXES
 from gapwatch.functions.ids import sanitize_dots
 from gapwatch.functions.times import normalize_end, parse_iso_wall
 from gapwatch.schemas import NOTIFICATION_BODY, NOTIFICATION_MESSAGE
-from gapwatch.session import stage
+from gapwatch.session import spread, stage
 
 DECODED_COLUMNS = [
     "message_id", "receive_count", "sequence_number", "decoded", "event", "status", "execution",
@@ -37,7 +37,7 @@ def decode_notifications(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     after decoding, so the shuffle carries decoded columns, not raw bodies.
     """
     body = F.from_json("body", NOTIFICATION_BODY)
-    d = raw.withColumn("_b", body)
+    d = spread(raw).withColumn("_b", body)
     d = d.withColumn("_m", F.from_json(F.col("_b.Message"), NOTIFICATION_MESSAGE))
     d = d.withColumn("_r", F.col("_m.record"))
     decoded = (

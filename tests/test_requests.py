@@ -45,10 +45,10 @@ def test_reason_requests_apply_in_order(spark):
     spark.createDataFrame(rows, REASON_REQUESTS).write.parquet(f"{folder}/reason_requests.parquet")
 
     out = reads.add_known_gaps(spark, folder, out_dir=f"{folder}/out")
-    verdict = {(r.request_id, r.item_index): r.accepted for r in out.collect()}
-    accepted = sorted({rid for (rid, _), ok in verdict.items() if ok})
+    decided = {(r.request_id, r.item_index): r.accepted for r in out.collect()}
+    accepted = sorted({rid for (rid, _), ok in decided.items() if ok})
     assert accepted == [3, 8]
-    assert 6 not in {rid for rid, _ in verdict}
+    assert 6 not in {rid for rid, _ in decided}
     eight = out.filter("request_id = 8").first()
     assert (eight.start_ts, eight.end_ts) == (dt.datetime(2020, 1, 1, 4), dt.datetime(2020, 1, 1, 6))
 
