@@ -64,11 +64,17 @@ def query_collection_gaps(spark: SparkSession, tables_dir: str, short_name: str
     tol = tolerance_table(read_table(spark, tables_dir, "tolerances")).filter(
         (F.col("short_name") == short_name) & (F.col("version_id") == version)).select(
         F.lit(cid).alias("collection_id"), F.col("granule_gap").cast("long").alias("tolerance_s"))
-    gaps = read_table(spark, tables_dir, "gaps").filter(F.col("collection_id") == cid)
-    reasons = read_table(spark, tables_dir, "reasons").filter(F.col("collection_id") == cid)
+    gaps = collection_rows(spark, tables_dir, "gaps", cid)
+    reasons = collection_rows(spark, tables_dir, "reasons", cid)
     return q.query_gaps(gaps, reasons, tol, start, end, as_of, unknown_only).select("start_ts", "end_ts", "reason")
 
 
+def collection_rows(spark: SparkSession, tables_dir: str, table: str, collection_id: str) -> DataFrame:
+    """One collection's rows of a table; the id filter is pushed into the Parquet scan
+    (and prunes the partition of a table partitioned by collection)."""
+    return read_table(spark, tables_dir, table).filter(F.col("collection_id") == collection_id)
+
+
 def annotate_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored gap paired with each overlapping reason, cut to the intersection;
     unexplained gaps whole with a null reason."""

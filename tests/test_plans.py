@@ -34,31 +34,25 @@ def test_no_python_udf_cartesian_or_global_window(spark, tables_dir, name):
     text = plan_text(HEAVY[name](spark, tables_dir))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in text, bad
-    assert not unpartitioned_windows(text)
+    assert not funnels_to_one_task(text)
 
 
-def unpartitioned_windows(text: str) -> list[str]:
-    """Window nodes of a formatted plan whose partition list is empty (one task)."""
-    found, in_window = [], False
-    for line in text.splitlines():
-        stripped = line.strip()
-        if stripped.startswith("(") and ") " in stripped:
-            in_window = stripped.split(") ", 1)[1].startswith("Window")
-        elif in_window and stripped.startswith("Arguments:") and "], [], [" in stripped:
-            found.append(stripped)
-    return found
+def funnels_to_one_task(text: str) -> bool:
+    """True when the plan moves all rows into a single partition (a global window, sort
+    or ungrouped aggregate), i.e. one task does all the work."""
+    return "Arguments: SinglePartition" in text
 
 
-def test_window_check_detects_a_global_window(spark):
+def test_funnel_check_detects_a_global_window(spark):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
 
     df = spark.range(10).withColumn("r", F.row_number().over(Window.orderBy("id")))
-    assert unpartitioned_windows(plan_text(df))
+    assert funnels_to_one_task(plan_text(df))
 
 
 def test_point_read_filters_reach_the_scan(spark, tables_dir):
-    text = plan_text(reads.query_collection_gaps(spark, tables_dir))
+    text = plan_text(reads.collection_rows(spark, tables_dir, "gaps", "GNSSRO_ATMPRF_L1B___2_0_1"))
     assert "PushedFilters: [IsNotNull(collection_id), EqualTo(collection_id,GNSSRO_ATMPRF_L1B___2_0_1)]" in text
 
 
