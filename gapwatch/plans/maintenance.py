@@ -12,6 +12,7 @@ from gapwatch.operators.intervals import difference_sides, subtract_intervals
 from gapwatch.operators.registry import seed_gaps, split_extents
 from gapwatch.plans.common import REPORT_AS_OF, applicable_events, classified_events, registered
 from gapwatch.sources.notifications import valid_events
+from gapwatch.functions.times import seconds_between
 from gapwatch.schemas import GAPS
 from gapwatch.session import fresh_dir, read_table, small_side, stage
 from gapwatch.sources.catalog import (
@@ -221,3 +222,20 @@ def backfill_throughput_metrics(spark: SparkSession, tables_dir: str, out_dir: s
         (F.col("entries_read") / F.lit(elapsed)).alias("granules_per_second"),
         (F.col("granules_applied") / F.lit(elapsed)).alias("applied_per_second"))
 
+
+
+def stale_open_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered collections whose stored open gap (the latest-starting gap ending in year
+    9999) starts before the end of their newest valid ingest granule: notifications have
+    covered time that the stored state still shows as open, a sign that updates stopped
+    being applied.  Columns ``collection_id, open_gap_start, newest_ingest_end,
+    lag_seconds`` (newest normalized ingest end minus the open gap's start)."""
+    gaps = read_table(spark, tables_dir, "gaps").join(
+        registered(spark, tables_dir).select("collection_id"), "collection_id", "left_semi")
+    last = gaps.groupBy("collection_id").agg(F.max_by(F.struct("start_ts", "end_ts"), F.col("start_ts")).alias("_g"))
+    open_gap = last.filter(F.year("_g.end_ts") == 9999).select("collection_id", F.col("_g.start_ts").alias("open_gap_start"))
+    newest = applicable_events(spark, tables_dir).filter(F.col("op") == "ingest").groupBy("collection_id").agg(
+        F.max("end_ts").alias("newest_ingest_end"))
+    d = open_gap.join(newest, "collection_id").filter(F.col("newest_ingest_end") > F.col("open_gap_start"))
+    return d.select("collection_id", "open_gap_start", "newest_ingest_end",
+                    seconds_between("open_gap_start", "newest_ingest_end").alias("lag_seconds"))

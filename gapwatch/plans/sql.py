@@ -704,6 +704,14 @@ SELECT ex.collection_id, CAST(ex.y AS INTEGER) AS year, ex.xs AS extent_seconds,
        1 - coalesce(gs.g, 0.0) / ex.xs AS covered_fraction
 FROM ex LEFT JOIN gs USING (collection_id, y)"""
 
+STALE_OPEN_GAPS_SQL = "WITH " + _ROUTED + f""", rg AS (SELECT * FROM gaps WHERE collection_id IN (SELECT collection_id FROM reg)
+), lastg AS (
+  SELECT collection_id, arg_max(start_ts, start_ts) AS s, arg_max(end_ts, start_ts) AS e FROM rg GROUP BY 1
+), newest AS (SELECT collection_id, max(end_ts) AS ne FROM applicable WHERE op = 'ingest' GROUP BY 1)
+SELECT l.collection_id, l.s AS open_gap_start, n.ne AS newest_ingest_end,
+       (epoch_us(n.ne) - epoch_us(l.s)) / 1e6 AS lag_seconds
+FROM lastg l JOIN newest n USING (collection_id) WHERE year(l.e) = {OPEN_YEAR} AND n.ne > l.s"""
+
 ORACLES: dict[str, str] = {
     "decode_registration_requests": DECODE_REGISTRATION_REQUESTS_SQL,
     "decode_reason_requests": DECODE_REASON_REQUESTS_SQL,
@@ -731,6 +739,7 @@ ORACLES: dict[str, str] = {
     "drop_collections": DROP_COLLECTIONS_SQL,
     "save_and_load_gap_tables": SAVE_AND_LOAD_GAP_TABLES_SQL,
     "yearly_coverage": YEARLY_COVERAGE_SQL,
+    "stale_open_gaps": STALE_OPEN_GAPS_SQL,
     "decode_granule_messages": DECODE_GRANULE_MESSAGES_SQL,
     "route_granule_events": ROUTE_GRANULE_EVENTS_SQL,
     "split_registered_events": SPLIT_REGISTERED_EVENTS_SQL,
