@@ -90,11 +90,12 @@ def elementary_segments(intervals: DataFrame) -> DataFrame:
 def event_winners(events: DataFrame) -> DataFrame:
     """Per instant, the event with the largest ``seq`` covering it.
 
-    ``events`` has ``collection_id, seq, op, start_ts, end_ts``.  Returns disjoint pieces
+    ``events`` has ``collection_id, seq, op, start_ts, end_ts`` and is read twice (cut
+    points and the join), so pass a materialized table.  Returns disjoint pieces
     ``collection_id, start_ts, end_ts, seq, op`` of constant winner; the pieces can be fed
     back with new events, since "largest seq wins" composes.
     """
-    ev = stage(events.select(*_INTERVAL, "seq", "op").filter(F.col("start_ts") < F.col("end_ts")))
+    ev = events.select(*_INTERVAL, "seq", "op").filter(F.col("start_ts") < F.col("end_ts"))
     segs = elementary_segments(ev)
     e = ev.select("collection_id", F.col("start_ts").alias("_es"), F.col("end_ts").alias("_ee"), "seq", "op")
     pairs = overlap_join(segs, e, KEY, ("start_ts", "end_ts"), ("_es", "_ee"))
