@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapwatch.llm import bpe, token_archive, token_counts
+from gapwatch.llm import bpe, sharding, token_archive, token_counts, warc
 from gapwatch.session import fresh_dir
 
 #: The tokenizer of the jobs below, in the folder that the environment names.
@@ -43,3 +43,24 @@ def round_trip_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Put all documents into 24 shards of near equal bytes, and list what each shard holds."""
+    docs, folder = read(spark, tables_dir, "documents"), fresh_dir(spark, "shards")
+    slot_map = sharding.save_map(spark, sharding.slot_sizes(docs), 24, f"{folder}/map")
+    return sharding.write_shards(docs, slot_map, f"{folder}/records").select(
+        "doc_id", "size", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), F.col("shard").cast("int"), "slot", F.lit(None).cast("int").alias("grown_shard"),
+        "virtual_slot")
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages as web archives, give each record its own gzip member, and read them back."""
+    folder = fresh_dir(spark, "pages")
+    warc.export_pages(read(spark, tables_dir, "pages"), f"{folder}/streams")
+    warc.normalize(spark, f"{folder}/streams", folder)
+    page = lambda name: F.regexp_extract(name, "^<urn:page:(.*)>$", 1).try_cast("long")
+    return warc.read_records(spark, folder).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page("refers_to").alias("refers_to"))
