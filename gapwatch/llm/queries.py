@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapwatch.llm import bpe, sharding, token_archive, token_counts, warc
+from gapwatch.llm import bpe, language, sharding, token_archive, token_counts, warc
 from gapwatch.session import fresh_dir
 
 #: The tokenizer of the jobs below, in the folder that the environment names.
@@ -64,3 +64,9 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.read_records(spark, folder).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page("refers_to").alias("refers_to"))
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from the languages of four fifths of them."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    return language.with_language(docs).select("doc_id", "held_out", "lang_pred", "score")
