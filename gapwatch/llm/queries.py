@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapwatch.llm import bpe, language, sharding, token_archive, token_counts, warc
+from gapwatch.llm import bpe, language, sharding, token_archive, token_counts, vector_search, warc
 from gapwatch.session import fresh_dir
 
 #: The tokenizer of the jobs below, in the folder that the environment names.
@@ -70,3 +70,12 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from the languages of four fifths of them."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text", "lang")
     return language.with_language(docs).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most similar embeddings of every fiftieth one, among all others."""
+    embedding = F.transform("embedding", lambda x: x.cast("double"))
+    rows = read(spark, tables_dir, "embeddings").select("vec_id", embedding.alias("vector")).where(
+        vector_search.is_complete(F.col("vector")))
+    whole = rows.withColumn("vector", F.transform("vector", lambda x: F.floor(x * 256)))
+    return vector_search.nearest(whole, whole.where(F.col("vec_id") % 50 == 0), 5)
