@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapwatch.llm import bpe, language, sharding, token_archive, token_counts, vector_search, warc
+from gapwatch.llm import bpe, decontamination, language, sharding, token_archive, token_counts, vector_search, warc
 from gapwatch.session import fresh_dir
 
 #: The tokenizer of the jobs below, in the folder that the environment names.
@@ -79,3 +79,12 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
         vector_search.is_complete(F.col("vector")))
     whole = rows.withColumn("vector", F.transform("vector", lambda x: F.floor(x * 256)))
     return vector_search.nearest(whole, whole.where(F.col("vec_id") % 50 == 0), 5)
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is copied from benchmark items, and from which."""
+    found = decontamination.contamination(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        decontamination.is_contaminated(F.col("n_words"), F.col("n_hit")).alias("contaminated"))
