@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapwatch.llm import bpe, decontamination, language, sharding, token_archive, token_counts, vector_search, warc
+from gapwatch.llm import bpe, decontamination, language, near_duplicates, sharding, token_archive, token_counts, vector_search, warc
 from gapwatch.session import fresh_dir
 
 #: The tokenizer of the jobs below, in the folder that the environment names.
@@ -88,3 +88,8 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         decontamination.is_contaminated(F.col("n_words"), F.col("n_hit")).alias("contaminated"))
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicate documents that every document belongs to."""
+    return near_duplicates.near_duplicates(read(spark, tables_dir, "documents"))
