@@ -41,27 +41,31 @@ class MergeEncoder:
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word, given in byte letters."""
-        symbols: list[str | None] = [*word[:-1], word[-1] + self.suffix]
-        after, before = [*range(1, len(symbols)), -1], [-1, *range(len(symbols) - 1)]
-        queue = [(rank, i, pair) for i, pair in enumerate(zip(symbols, symbols[1:]))
-                 if (rank := self.ranks.get(pair)) is not None]
+        symbols: list[str] = [*word[:-1], word[-1] + self.suffix, ""]  # the last one ends the list
+        after, before = [*range(1, len(symbols)), 0], [*range(-1, len(symbols) - 1)]
+        ranks = self.ranks.get
+        queue = [(rank, i, pair) for i, pair in enumerate(zip(symbols, symbols[1:])) if (rank := ranks(pair)) is not None]
         heapq.heapify(queue)
         while queue:
             _, i, (left, right) = heapq.heappop(queue)
             j = after[i]
-            if symbols[i] != left or j < 0 or symbols[j] != right:
+            if symbols[i] != left or symbols[j] != right:
                 continue  # stale: one of the two has been merged since
-            symbols[i], symbols[j] = left + right, None
-            after[i] = after[j]
-            if after[i] >= 0:
-                before[after[i]] = i
-            for a, b in ((before[i], i), (i, after[i])):
-                if a >= 0 and b >= 0 and (rank := self.ranks.get((symbols[a], symbols[b]))) is not None:
-                    heapq.heappush(queue, (rank, a, (symbols[a], symbols[b])))
-        return [self.vocab[s] for s in symbols if s is not None]
+            symbols[i], symbols[j] = merged, _ = left + right, ""
+            after[i] = k = after[j]
+            before[k] = i
+            if (rank := ranks((merged, symbols[k]))) is not None:
+                heapq.heappush(queue, (rank, i, (merged, symbols[k])))
+            h = before[i]
+            if h >= 0 and (rank := ranks((symbols[h], merged))) is not None:
+                heapq.heappush(queue, (rank, h, (symbols[h], merged)))
+        return [self.vocab[s] for s in symbols if s]
 
     def piece(self, piece: str) -> list[int]:
         """Ids of a piece: its special tokens, and the words between them."""
+        word = piece.lower()
+        if word.isalpha() and max(word) < "\u0250":  # one plain word, as most pieces are
+            return self.merge(word if word.isascii() else "".join(map(self.letters.__getitem__, word.encode())))
         ids: list[int] = []
         for part in self.specials.split(piece):
             if part in self.special:

@@ -20,9 +20,9 @@ from tokenizers import Tokenizer, pre_tokenizers
 #: Characters of text that are split and looked up at a time.
 BATCH_CHARS = 1 << 19
 #: Pieces that a worker keeps, and the longest one that it keeps, in characters.
-KEPT_PIECES, KEPT_CHARS = 400_000, 64
+KEPT_PIECES, KEPT_CHARS = 1_000_000, 64
 
-_RUN_OF_MARKS = re.compile(r"(?:[^\w\s]|_)[.,][ \n]")
+_RUN_OF_MARKS = re.compile(r"[.,](?=[ \n])(?<=[^\w\s].|_.)")
 _PLAIN_STEPS = ["NFC", "Replace", "Lowercase"]
 _PLAIN_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
