@@ -83,6 +83,7 @@ class Coder:
         if mark != b"RANS":
             raise ValueError("not a block of symbols")
         last = segments if last is None else min(last, segments)
+        first = min(first, last)
         at = _HEAD.size
         position = np.frombuffer(block, "<u4", segments, at)[first:last].astype(np.int64)
         states = np.frombuffer(block, "<u8", segments * LANES, at + 4 * segments).reshape(segments, LANES)[first:last].copy()
@@ -104,7 +105,7 @@ class Coder:
             x[low] = x[low] << WORD | stream[(position[:k, None] + taken - 1)[low]]
             position[:k] += taken[:, -1]
             states[:k] = x
-        ids = out.reshape(-1)[:n - first * STEPS * LANES]
+        ids = out.reshape(-1)[:max(0, n - first * STEPS * LANES)]
         if first == 0 and last == segments and zlib.crc32(ids.astype("<u4").tobytes()) != check:
             raise ValueError("checksum of a block doesn't match")
         return ids

@@ -135,14 +135,15 @@ class LibraryEncoder:
         return f"{word} {mark}" if mark else word
 
     def __call__(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        forms = [self._as_words(p) for p in pieces]
+        forms = [p if p.isascii() and p.isalpha() and p.islower() else self._as_words(p) for p in pieces]
         plain = [i for i, f in enumerate(forms) if f is not None]
         other = [i for i, f in enumerate(forms) if f is None]
         counts = np.zeros(len(pieces), np.int64)
         found = [np.zeros(0, np.uint32)]
         for at in range(0, len(plain), 4096):
             some = plain[at:at + 4096]
-            ids = np.array(self.model.encode(" ".join(forms[i] for i in some), add_special_tokens=False).ids, np.uint32)
+            words = " ".join([forms[i] for i in some])
+            ids = np.array(self.model.encode_batch_fast([words], add_special_tokens=False)[0].ids, np.uint32)
             words = np.fromiter((1 + (" " in forms[i]) for i in some), np.int64, len(some))
             counts[some] = np.diff(np.flatnonzero(self.ends[ids])[np.cumsum(words) - 1], prepend=-1)
             found.append(ids)

@@ -26,8 +26,8 @@ from gapwatch.llm.ans import LANES, STEPS, Coder, scaled_frequencies
 from gapwatch.llm.files import locate, new_file
 from gapwatch.llm.pieces import library_table
 
-#: Tokens of a block: four segments, which the coder handles side by side.
-BLOCK_TOKENS = 4 * LANES * STEPS
+#: Tokens of a block: 16 segments, which the coder handles side by side.
+BLOCK_TOKENS = 16 * LANES * STEPS
 _STAGED = "part int, block int, doc_ids array<bigint>, counts array<bigint>, continued boolean, ids binary"
 _INDEX = ("part int, block int, doc_ids array<bigint>, counts array<bigint>, continued boolean, "
           "file string, offset bigint, length bigint")
