@@ -144,9 +144,3 @@ def row_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], buck
     scanned = ordered_scan(df, keys, order, bucket, running=[("_before", "count", F.lit(1))])
     return scanned.withColumn(name, (F.col("_before") + 1).cast("int")).drop("_before")
 
-
-def order_intervals(df: DataFrame, keys: Sequence[str] = KEY, start: str = "start_ts",
-                    end: str = "end_ts") -> DataFrame:
-    """Chronological order per key (a range-partitioned global sort; for numbering rows
-    without a sort into one task use :func:`row_positions`)."""
-    return df.orderBy(*keys, start, end)

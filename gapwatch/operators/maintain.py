@@ -73,33 +73,39 @@ def affected_gaps(gaps: DataFrame, events: DataFrame) -> DataFrame:
     return pairs.filter(keep).select("gap_id", "op", *_INTERVAL).distinct()
 
 
-def elementary_segments(intervals: DataFrame) -> DataFrame:
-    """Cut each collection's timeline at every interval endpoint: the covered pieces
-    ``[p, next p)`` between consecutive endpoints (``collection_id, start_ts, end_ts``)."""
-    pts = endpoints(intervals, KEY, "d").groupBy("collection_id", "ts").agg(F.sum("d").alias("d"))
-    scanned = ordered_scan(
-        pts, KEY, ["ts"], time_bucket("ts"),
-        running=[("_before", "sum", F.col("d"))],
-        following=[("_next", F.col("ts"))],
-    )
-    covered = (F.col("_before") + F.col("d")) > 0
-    return scanned.filter(covered & F.col("_next").isNotNull()).select(
-        "collection_id", F.col("ts").alias("start_ts"), F.col("_next").alias("end_ts"))
-
-
 def event_winners(events: DataFrame) -> DataFrame:
     """Per instant, the event with the largest ``seq`` covering it.
 
-    ``events`` has ``collection_id, seq, op, start_ts, end_ts`` and is read twice (cut
-    points and the join), so pass a materialized table.  Returns disjoint pieces
+    Segments between cut points are numbered.  An event covers a range of numbers, which
+    splits into at most two aligned blocks of each power of two; a segment looks up the
+    latest event of the one block of each size that holds it.  So n events that all overlap
+    make n log n rows, not n squared.
+
+    ``events`` has ``collection_id, seq, op, start_ts, end_ts`` and is read several times,
+    so pass a materialized table.  Returns disjoint pieces
     ``collection_id, start_ts, end_ts, seq, op`` of constant winner; the pieces can be fed
     back with new events, since "largest seq wins" composes.
     """
-    ev = events.select(*_INTERVAL, "seq", "op").filter(F.col("start_ts") < F.col("end_ts"))
-    segs = elementary_segments(ev)
-    e = ev.select("collection_id", F.col("start_ts").alias("_es"), F.col("end_ts").alias("_ee"), "seq", "op")
-    pairs = overlap_join(segs, e, KEY, ("start_ts", "end_ts"), ("_es", "_ee"))
-    return stage(pairs.groupBy(*_INTERVAL).agg(F.max_by(F.struct("seq", "op"), F.col("seq")).alias("_w")).select(
+    latest = F.max(F.struct("seq", "op")).alias("_w")
+    ev = events.filter(F.col("start_ts") < F.col("end_ts")).groupBy(*_INTERVAL).agg(latest)
+    points = endpoints(ev, KEY, "d").groupBy("collection_id", "ts").agg(F.sum("d").alias("d"))
+    numbers = stage(ordered_scan(points, KEY, ["ts"], time_bucket("ts"),
+                                 running=[("_before", "sum", F.col("d")), ("_n", "count", F.lit(1))],
+                                 following=[("_next", F.col("ts"))]))
+    at = lambda ts, name: numbers.select("collection_id", F.col("ts").alias(ts), F.col("_n").alias(name))
+    ranges = ev.join(at("start_ts", "_i"), ["collection_id", "start_ts"]).join(at("end_ts", "_j"), ["collection_id", "end_ts"])
+    levels = int(numbers.agg(F.max("_n")).first()[0] or 0).bit_length()
+    every = F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("_level")
+    first = F.expr("shiftright(_i + shiftleft(1L, _level) - 1, _level)")
+    end = F.expr("shiftright(_j, _level)")
+    inside = F.array(F.when(first % 2 == 1, first), F.when(end % 2 == 1, end - 1))
+    blocks = (ranges.select("collection_id", "_i", "_j", "_w", every).filter(first < end)
+              .select("collection_id", "_level", F.explode(F.array_compact(inside)).alias("_block"), "_w")
+              .groupBy("collection_id", "_level", "_block").agg(F.max("_w").alias("_w")))
+    covered = ((F.col("_before") + F.col("d")) > 0) & F.col("_next").isNotNull()
+    segments = numbers.filter(covered).select("collection_id", F.col("ts").alias("start_ts"), F.col("_next").alias("end_ts"), "_n", every)
+    held = segments.withColumn("_block", F.expr("shiftright(_n, _level)")).join(blocks, ["collection_id", "_level", "_block"])
+    return stage(held.groupBy(*_INTERVAL).agg(F.max("_w").alias("_w")).select(
         *_INTERVAL, F.col("_w.seq").alias("seq"), F.col("_w.op").alias("op")))
 
 

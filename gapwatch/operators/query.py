@@ -32,7 +32,7 @@ def annotate_gaps(gaps: DataFrame, reasons: DataFrame, gap_id: str = "gap_id") -
 def unknown_gaps(gaps: DataFrame, reasons: DataFrame, gap_id: str = "gap_id") -> DataFrame:
     """Gaps that no reason of the collection overlaps at all (any overlap, however short,
     excludes the whole gap; touching does not count)."""
-    return overlap_semi(gaps, reasons, KEY, [gap_id], anti=True)
+    return overlap_semi(gaps, reasons, KEY, [gap_id], anti=True).select(*gaps.columns)
 
 
 def close_last_open_gap(gaps: DataFrame, as_of) -> DataFrame:

@@ -100,19 +100,19 @@ def register_collections(items: DataFrame, extents: DataFrame, collections: Data
     body's ``backfill`` is ``force`` in any case, else ``skip``.  ``extent_start`` and
     ``extent_end`` are filled for ``new`` only.  An existing extent is never refreshed.
     """
-    ext = extents.filter("found").select("short_name", "version", "extent_start", "extent_end")
+    ext = extents.filter("found and (extent_start is not null or extent_end is not null)").select(
+        "short_name", "version", "extent_start", "extent_end")
     known = collections.select("collection_id").distinct().withColumn("_known", F.lit(True))
     order = F.struct("received_at", "request_id", "item_index")
-    first = items.groupBy("collection_id").agg(F.min(order).alias("_first"))
+    first = items.join(ext, ["short_name", "version"]).groupBy("collection_id").agg(F.min(order).alias("_first"))
     d = (items.join(known, "collection_id", "left").join(ext, ["short_name", "version"], "left")
          .join(first, "collection_id", "left"))
-    is_known = F.coalesce(F.col("_known"), F.lit(False))
-    found = F.col("extent_start").isNotNull() | F.col("extent_end").isNotNull()
+    is_known = F.coalesce(F.col("_known"), order > F.col("_first"), F.lit(False))
     is_first = order == F.col("_first")
     force = F.coalesce(F.lower(F.col("backfill")) == "force", F.lit(False))
     status = (
-        F.when(~is_known & found & is_first, F.lit("new"))
-        .when(~is_known & ~found, F.lit("not_found"))
+        F.when(~is_known & F.coalesce(is_first, F.lit(False)), F.lit("new"))
+        .when(~is_known, F.lit("not_found"))
         .when(force, F.lit("force"))
         .otherwise(F.lit("skip"))
     )

@@ -35,7 +35,7 @@ def coverage_summary(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF) -
         "collection_id", extent.alias("extent_seconds"),
         F.coalesce(F.col("gap_count"), F.lit(0)).cast("long").alias("gap_count"), gap_s.alias("gap_seconds"),
         F.coalesce(F.col("longest_gap_seconds"), F.lit(0.0)).alias("longest_gap_seconds"),
-        (F.lit(1.0) - gap_s / extent).alias("covered_fraction"))
+        (F.lit(1.0) - F.try_divide(gap_s, extent)).alias("covered_fraction"))
 
 
 def daily_gap_seconds(spark: SparkSession, tables_dir: str, year: int = 2026) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +53,7 @@ def backfill_gaps(spark: SparkSession, tables_dir: str, out_dir: str | None = No
         reg_ids, "collection_id", "left_semi")
     seeds = seed_gaps(read_table(spark, tables_dir, "collections"))
     path = save_version(mt.backfill(seeds, granules), f"{root}/gaps")
-    skipped_entries(entries).write.mode("errorifexists").parquet(f"{root}/skipped")
+    save_version(skipped_entries(entries), f"{root}/skipped", partition_col=None)
     return _read_intervals(spark, path)
 
 
@@ -74,7 +75,7 @@ def staged_backfill(spark: SparkSession, tables_dir: str, n: int = 4, as_of=REPO
     Step ``i`` subtracts the granules starting in slice ``i`` of their collection; the last
     step also takes granules starting outside every slice.  The final state equals
     :func:`backfill_gaps` whatever the slice boundaries.  Each state is a committed
-    version named for its step under ``out_dir``; calling again with the same ``out_dir``
+    version named for its step and attempt under ``out_dir``; calling again with the same ``out_dir``
     continues after the newest one.
     """
     root = (out_dir or fresh_dir(spark, "staged-backfill")).rstrip("/")
@@ -86,7 +87,7 @@ def staged_backfill(spark: SparkSession, tables_dir: str, n: int = 4, as_of=REPO
               & (F.col("start_ts") < F.col("slice_end")))
     step = stage(granules.join(slices, inside, "left").select(
         *_INTERVAL, F.coalesce(F.col("slice_no"), F.lit(n - 1)).alias("step")))
-    done = {p.rsplit("v=", 1)[1]: p for p in committed_versions(spark, f"{root}/states")}
+    done = {p.rsplit("v=", 1)[1].split(".")[0]: p for p in committed_versions(spark, f"{root}/states")}
     state_path = None
     for i in range(n):
         name = f"step-{i:04d}"
@@ -95,7 +96,7 @@ def staged_backfill(spark: SparkSession, tables_dir: str, n: int = 4, as_of=REPO
             continue
         state = seed_gaps(collections) if state_path is None else _read_intervals(spark, state_path)
         batch = step.filter(F.col("step") == i).select(*_INTERVAL)
-        state_path = save_state(mt.apply_ingest(state, batch), f"{root}/states", version=name)
+        state_path = save_state(mt.apply_ingest(state, batch), f"{root}/states", version=f"{name}.{uuid.uuid4().hex[:8]}")
     return _read_intervals(spark, state_path)
 
 
@@ -114,8 +115,8 @@ def apply_ingest_batch(spark: SparkSession, tables_dir: str, out_dir: str | None
     root = out_dir or fresh_dir(spark, "ingest")
     classified = classified_events(spark, tables_dir)
     ev = classified.filter(F.col("op") == "ingest")
-    ev.filter(F.col("error").isNotNull()).select("sequence_number", "message_id", "collection_id", "error").write.mode(
-        "errorifexists").parquet(f"{root}/left_out")
+    left_out = ev.filter(F.col("error").isNotNull()).select("sequence_number", "message_id", "collection_id", "error")
+    save_version(left_out, f"{root}/left_out", partition_col=None)
     gaps = mt.apply_ingest(read_table(spark, tables_dir, "gaps"), _batch(spark, tables_dir, "ingest", classified))
     return _read_intervals(spark, save_version(gaps, f"{root}/gaps"))
 
@@ -124,9 +125,9 @@ def apply_delete_batch(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Stored gaps united with the whole time of one batch of deleted granules, merged with
     neighbouring gaps; the audit warnings of the batch go to ``<out_dir>/warnings``."""
     root = out_dir or fresh_dir(spark, "delete")
-    deleted = stage(_batch(spark, tables_dir, "delete"))
+    deleted = _batch(spark, tables_dir, "delete")
     stored = read_table(spark, tables_dir, "gaps")
-    mt.deletion_overlaps(stored, deleted).write.mode("errorifexists").parquet(f"{root}/warnings")
+    save_version(mt.deletion_overlaps(stored, deleted), f"{root}/warnings", partition_col=None)
     gaps = mt.apply_deletes(stored, deleted)
     return _read_intervals(spark, save_version(gaps, f"{root}/gaps"))
 

@@ -174,10 +174,14 @@ def _accept_in_order(spark: SparkSession, items: DataFrame) -> DataFrame:
         order > F.struct(F.col("_bt").alias("received_at"), F.col("_br").alias("request_id"))
     ).select(F.col("request_id").alias("later"), F.col("_br").alias("earlier")).distinct().checkpoint()
     status = req.select("request_id", F.when(F.col("_bad"), F.lit("R")).otherwise(F.lit("U")).alias("st"))
-    for _ in range(10_000):
-        undecided_before = status.filter(F.col("st") == "U")
-        if undecided_before.limit(1).count() == 0:
+    undecided = None
+    while True:
+        left = status.filter(F.col("st") == "U").count()
+        if left == 0:
             break
+        if left == undecided:  # the earliest undecided request can always be decided
+            raise RuntimeError(f"{left} reason requests wait for each other")
+        undecided = left
         e = edges.join(status.select(F.col("request_id").alias("earlier"), F.col("st").alias("est")), "earlier")
         decision = e.groupBy("later").agg(
             F.max(F.col("est") == "A").alias("_any_acc"), F.min(F.col("est") == "R").alias("_all_rej"))
@@ -198,10 +202,10 @@ def add_known_gaps(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     overlaps (touching is fine) no stored reason, no other item of its request and no item
     of an earlier accepted request of that collection.  Requests apply by arrival time,
     then id; a request is accepted only if every item is valid.  The new reason table is
-    written as a version under ``out_dir`` and refused items with their rule to
-    ``<out_dir>/refused``.  Returns one row per item with ``accepted``.
+    written as a version under ``out_dir``; refused items, and bodies that can't be read,
+    go with the broken rule to a version of ``<out_dir>/refused``.  Returns one row per item with ``accepted``.
     """
-    items, _ = reason_items(read_table(spark, tables_dir, "reason_requests"))
+    items, bad_bodies = reason_items(read_table(spark, tables_dir, "reason_requests"))
     reasons = read_table(spark, tables_dir, "reasons")
     ruled = _static_rules(items, reasons, registered(spark, tables_dir)).checkpoint()
     decisions = _accept_in_order(spark, ruled)
@@ -210,6 +214,10 @@ def add_known_gaps(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     root = out_dir or fresh_dir(spark, "reasons")
     new_rows = out.filter("accepted").select(*REASONS.fieldNames())
     save_version(reasons.unionByName(new_rows), f"{root}/reasons")
-    out.filter(~F.col("accepted")).select("request_id", "item_index", "rule").write.mode("errorifexists").parquet(
-        f"{root}/refused")
+    # An item that breaks no rule by itself is refused with its request, or because of one before it.
+    broken = ruled.groupBy("request_id").agg(F.max(F.col("rule").isNotNull()).alias("_own"))
+    why = F.coalesce("rule", F.when(F.col("_own"), "other_item_refused").otherwise("overlaps_earlier_request"))
+    refused = out.filter(~F.col("accepted")).join(broken, "request_id").select("request_id", "item_index", why.alias("rule"))
+    bodies = bad_bodies.select("request_id", F.lit(None).cast("int").alias("item_index"), F.col("error").alias("rule"))
+    save_version(refused.unionByName(bodies), f"{root}/refused", partition_col=None)
     return out.select("request_id", "item_index", "collection_id", "start_ts", "end_ts", "reason", "accepted")

@@ -16,7 +16,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The folder the cluster names for checkpoints, shared by all executors.
 
     It comes from ``spark.checkpoint.dir`` or the context's checkpoint folder.  Only when
-    neither is set (a local session) is a private folder created and registered.
+    neither is set is a private folder created and registered, and only in a local session:
+    the executors of a cluster could not read each other's files there.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
@@ -26,6 +27,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if current:
         return current.rstrip("/")
+    master = spark.conf.get("spark.master", "")
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="gapwatch-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

@@ -31,8 +31,7 @@ def decode_notifications(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     ``decoded`` is true when both layers parse and ``record`` is a JSON object; otherwise
     every decoded column is null.  ``collection_id`` is ``collectionId`` with every ``.``
     turned into ``_`` (case and white space kept); times are ISO wall times with any zone
-    suffix ignored, and ``end_ts`` is the raw inclusive end.  ``sent_at`` and the
-    ``message`` text are kept for downstream reports.  With ``dedupe`` each
+    suffix ignored, and ``end_ts`` is the raw inclusive end.  With ``dedupe`` each
     ``(message_id, receive_count)`` (one delivery) appears once; de-duplication runs
     after decoding, so the shuffle carries decoded columns, not raw bodies.
     """
@@ -60,7 +59,6 @@ def decode_notifications(raw: DataFrame, dedupe: bool = True) -> DataFrame:
         sanitize_dots(raw_id).alias("collection_id"),
         parse_iso_wall(keep(F.col("_r.beginningDateTime"))).alias("start_ts"),
         parse_iso_wall(keep(F.col("_r.endingDateTime"))).alias("end_ts"),
-        F.when(F.col("_b._corrupt_record").isNull(), F.col("_b.Message")).alias("message"),
     )
     return out.dropDuplicates(["message_id", "receive_count"]) if dedupe else out
 
