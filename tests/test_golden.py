@@ -15,44 +15,45 @@ GAPS = "collection_id string, start_ts timestamp_ntz, end_ts timestamp_ntz"
 EVENTS = "collection_id string, seq long, op string, start_ts timestamp_ntz, end_ts timestamp_ntz"
 
 
-def d(month: int, day: int, end_of_day: bool = False) -> dt.datetime:
-    base = dt.datetime(2000, month, day)
-    return base.replace(hour=23, minute=59, second=59) if end_of_day else base
+BUOY, GLACIER = "BUOY_SALINITY___3_4", "GLACIER_EDGE___0_9"
 
 
-def _gaps(spark, rows, cid="TEST_COLLECTION___1_0"):
+def h(hour: int) -> dt.datetime:
+    """An hour of a week in 2019."""
+    return dt.datetime(2019, 11, 4) + dt.timedelta(hours=hour)
+
+
+def last(hour: int) -> dt.datetime:
+    """The last second before an hour, where a granule that reaches up to it ends."""
+    return h(hour) - dt.timedelta(seconds=1)
+
+
+def _gaps(spark, rows, cid=BUOY):
     return spark.createDataFrame([(cid, s, e) for s, e in rows], GAPS)
 
 
-def _granules(spark, rows, cid="TEST_COLLECTION___1_0"):
+def _granules(spark, rows, cid=BUOY):
     raw = spark.createDataFrame([(cid, s, e) for s, e in rows], GAPS)
     return raw.withColumn("end_ts", normalize_end("end_ts"))
 
 
-def _rows(df, cid="TEST_COLLECTION___1_0"):
+def _rows(df, cid=BUOY):
     return sorted((r.start_ts, r.end_ts) for r in df.collect() if r.collection_id == cid)
 
 
+# Gaps before, closed granule times, gaps after.
 INGEST_CASES = {
-    "split": ([(d(1, 1), d(12, 31, True))], [(d(6, 1), d(6, 30, True))],
-              [(d(1, 1), d(6, 1)), (d(7, 1), d(12, 31, True))]),
-    "full_cover": ([(d(3, 1), d(3, 31, True))], [(d(2, 15), d(4, 15, True))], []),
-    "several": ([(d(1, 1), d(12, 31, True))],
-                [(d(3, 1), d(3, 31, True)), (d(6, 1), d(6, 30, True)), (d(9, 1), d(9, 30, True))],
-                [(d(1, 1), d(3, 1)), (d(4, 1), d(6, 1)), (d(7, 1), d(9, 1)), (d(10, 1), d(12, 31, True))]),
-    "overlapping": ([(d(1, 1), d(12, 31, True))], [(d(3, 1), d(4, 15, True)), (d(4, 1), d(5, 15, True))],
-                    [(d(1, 1), d(3, 1)), (d(5, 16), d(12, 31, True))]),
-    "spanning": ([(d(1, 1), d(3, 31, True)), (d(6, 1), d(9, 30, True))], [(d(2, 1), d(7, 15, True))],
-                 [(d(1, 1), d(2, 1)), (d(7, 16), d(9, 30, True))]),
+    "front_trimmed": ([(h(10), h(20))], [(h(4), last(13))], [(h(13), h(20))]),
+    "tail_trimmed": ([(h(10), h(20))], [(h(17), last(31))], [(h(10), h(17))]),
+    "beside": ([(h(10), h(20))], [(h(2), last(10)), (h(20), last(22))], [(h(10), h(20))]),
+    "hourly_granules": ([(h(0), h(9))], [(h(k), last(k + 1)) for k in (2, 3, 4, 7)], [(h(0), h(2)), (h(5), h(7)), (h(8), h(9))]),
+    "one_gap_of_three": ([(h(0), h(1)), (h(5), h(6)), (h(8), h(9))], [(h(5), last(6))], [(h(0), h(1)), (h(8), h(9))]),
 }
 
 DELETE_CASES = {
-    "new_gaps": ([], [(d(6, 1), d(6, 30, True)), (d(9, 1), d(9, 30, True))],
-                 [(d(6, 1), d(7, 1)), (d(9, 1), d(10, 1))]),
-    "touching": ([(d(5, 1), d(6, 1))], [(d(6, 1), d(6, 30, True))], [(d(5, 1), d(7, 1))]),
-    "overlap": ([(d(6, 1), d(6, 30, True))], [(d(6, 15), d(7, 15, True))], [(d(6, 1), d(7, 16))]),
-    "chain": ([], [(d(6, 1), d(6, 15, True)), (d(6, 10), d(6, 25, True)), (d(6, 20), d(7, 5, True))],
-              [(d(6, 1), d(7, 6))]),
+    "bridge": ([(h(1), h(3)), (h(7), h(9))], [(h(3), last(7))], [(h(1), h(9))]),
+    "within_a_gap": ([(h(1), h(30))], [(h(11), last(12))], [(h(1), h(30))]),
+    "same_granule_twice": ([(h(40), h(41))], [(h(2), last(5)), (h(2), last(5))], [(h(2), h(5)), (h(40), h(41))]),
 }
 
 
@@ -71,22 +72,22 @@ def test_delete_goldens(spark, name):
 
 
 def test_ingest_isolation_and_idempotence(spark):
-    before = [(d(1, 1), d(12, 31, True))]
-    gaps = _gaps(spark, before).unionByName(_gaps(spark, before, "M2T1NXSLV___5_12_7"))
-    granules = _granules(spark, [(d(6, 1), d(6, 30, True))])
+    before = [(h(0), h(48))]
+    gaps = _gaps(spark, before).unionByName(_gaps(spark, before, GLACIER))
+    granules = _granules(spark, [(h(12), last(15))])
     once = mt.apply_ingest(gaps, granules)
     twice = mt.apply_ingest(once, granules.unionByName(granules))
-    assert _rows(once, "M2T1NXSLV___5_12_7") == before
+    assert _rows(once, GLACIER) == before
     assert sorted(once.collect()) == sorted(twice.collect())
 
 
 def test_deletion_overlap_warning(spark):
-    gaps = _gaps(spark, [(d(6, 1), d(6, 30, True))])
-    deleted = spark.createDataFrame([("TEST_COLLECTION___1_0", d(6, 15), d(7, 15, True))], GAPS).select(
+    gaps = _gaps(spark, [(h(20), h(26))])
+    deleted = spark.createDataFrame([(BUOY, h(25), last(29)), (BUOY, h(26), last(27))], GAPS).select(
         "collection_id", F.col("start_ts").alias("granule_start"), F.col("end_ts").alias("granule_end"),
         "start_ts", normalize_end("end_ts").alias("end_ts"))
     rows = mt.deletion_overlaps(gaps, deleted).collect()
-    assert [(r.granule_start, r.granule_end, r.gap_start) for r in rows] == [(d(6, 15), d(7, 15, True), d(6, 1))]
+    assert [(r.granule_start, r.granule_end, r.gap_start) for r in rows] == [(h(25), last(29), h(20))]
 
 
 def s(x: float) -> dt.datetime:
