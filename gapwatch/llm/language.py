@@ -49,11 +49,10 @@ def features(text: str) -> np.ndarray:
 
 
 def fit_machine(x: np.ndarray, positive: np.ndarray, rounds: int = 60, penalty: float = 1e-4) -> np.ndarray:
-    """Weights, the bias last, of a linear support vector machine; both sides weigh the same.
+    """Weights of a linear support vector machine; both sides weigh the same.
 
     Stochastic subgradient steps in a fixed random order, averaged over the second half.
     """
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
     y = np.where(positive, 1.0, -1.0)
     share = np.where(positive, 0.5 / max(1, positive.sum()), 0.5 / max(1, (~positive).sum())) * len(y)
     random = np.random.default_rng(7)
@@ -115,16 +114,20 @@ def fit(texts: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(name, features(t).tobytes()) for name, t in zip(*(c.to_pylist() for c in batch.columns))
+            rows = [(name, features(t).astype(np.float16).tobytes()) for name, t in zip(*(c.to_pylist() for c in batch.columns))
                     if t and _LETTER.search(t)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.binary())], ["lang", "x"])
 
     sample = (texts.select(F.col(doc_id).alias("id"), F.col(text).alias("t"))
               .join(F.broadcast(chosen.select("id", "lang")), "id").select("lang", "t"))
-    rows = sample.mapInArrow(vectors, "lang string, x binary").toArrow().sort_by([("lang", "ascending"), ("x", "ascending")])
+    rows = sample.mapInArrow(vectors, "lang string, x binary").toArrow().combine_chunks()
     names = np.array(rows["lang"].to_pylist(), object)
-    x = np.frombuffer(b"".join(rows["x"].to_pylist()), np.float32).reshape(len(names), FEATURES)
+    sent = np.frombuffer(b"".join(rows["x"].to_pylist()), np.float16).reshape(len(names), FEATURES)
+    order = np.lexsort((*sent[:, :8].T, names))  # the same, however tasks return the rows
+    x = np.ones((len(names), FEATURES + 1), np.float32)  # the last column is for the bias
+    x[:, :-1], names = sent[order], names[order]
+    del rows, sent
     languages = sorted(set(names))
     family_of = {code: name for name, codes in FAMILIES.items() for code in codes}
     families: dict[str, list[str]] = defaultdict(list)
