@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gapwatch.functions.times import from_micros, is_open_end, micros, micros_between, seconds_between, to_ntz
 from gapwatch.operators import query as q
-from gapwatch.operators.intervals import KEY, endpoints, merge_intervals
+from gapwatch.operators.intervals import KEY, endpoints, intersect_intervals, merge_intervals
 from gapwatch.operators.sweep import label_runs
 from gapwatch.plans.common import REPORT_AS_OF
 from gapwatch.session import read_table, small_side
@@ -129,3 +129,24 @@ def yearly_coverage(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF) ->
         "gap_seconds", F.coalesce(F.col("gap_seconds"), F.lit(0.0)))
     return d.select("collection_id", F.col("year").cast("int").alias("year"), "extent_seconds", "gap_seconds",
                     (F.lit(1.0) - F.col("gap_seconds") / F.col("extent_seconds")).alias("covered_fraction"))
+
+
+def shared_outage_timeline(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Outages that many collections share: for every period, how many collections should
+    have data and how many of them lack it.
+
+    A collection is active over its extent, an open one up to ``as_of``; without an extent
+    end it is left out.  Returns ``start_ts, end_ts, active_collections,
+    missing_collections``, one row for each maximal period in which both counts stay the
+    same and some collection is active.
+    """
+    end = F.when(is_open_end("temporal_extent_end"), to_ntz(as_of)).otherwise(F.col("temporal_extent_end"))
+    active = read_table(spark, tables_dir, "collections").select(
+        "collection_id", F.col("temporal_extent_start").alias("start_ts"), end.alias("end_ts"))
+    missing = intersect_intervals(read_table(spark, tables_dir, "gaps"), active)
+    points = endpoints(active, KEY, "a", ["m"]).unionByName(endpoints(missing, KEY, "m", ["a"]))
+    # All collections form one timeline; it is swept a day at a time, like that of a single one.
+    points = points.groupBy("ts").agg(F.sum("a").alias("a"), F.sum("m").alias("m")).withColumn("all", F.lit(0))
+    periods = label_runs(points, ["all"], ["a", "m"], lambda c: F.when(c["a"] > 0, F.concat_ws(" ", c["a"], c["m"])))
+    count = lambda n: F.split_part("label", F.lit(" "), F.lit(n)).cast("long")
+    return periods.select("start_ts", "end_ts", count(1).alias("active_collections"), count(2).alias("missing_collections"))

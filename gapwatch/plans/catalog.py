@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gapwatch.functions.times import micros_between
 from gapwatch.operators.intervals import KEY, endpoints
 from gapwatch.operators.sweep import label_runs, ordered_scan
-from gapwatch.plans.common import registered
+from gapwatch.plans.common import registered, tolerances_by_collection
 from gapwatch.session import fresh_dir, read_table, stage
 from gapwatch.sources.catalog import (
     collection_extents,
@@ -72,6 +72,15 @@ def estimate_granule_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pick.select("collection_id", "granules", (F.col("diff") / F.lit(1e6)).alias("cadence_seconds"))
 
 
+def tolerance_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tolerance that each registered collection's cadence suggests, next to the stored
+    one: with it, a gap as long as one missing granule is still reported."""
+    return estimate_granule_cadence(spark, tables_dir).join(
+        tolerances_by_collection(spark, tables_dir), "collection_id").select(
+        "collection_id", "cadence_seconds", F.floor("cadence_seconds").alias("suggested_tolerance"),
+        F.col("tolerance_s").alias("stored_tolerance"))
+
+
 def read_collection_extents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each collection's temporal extent from its newest parsable metadata document."""
     return collection_extents(read_table(spark, tables_dir, "collection_docs")).select(

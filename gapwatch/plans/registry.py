@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapwatch.functions.ids import report_name, split_collection_id
+from gapwatch.functions.ids import collection_id_from_parts, report_name, split_collection_id
 from gapwatch.operators import registry as reg
 from gapwatch.operators.maintain import backfill
 from gapwatch.plans.common import REPORT_AS_OF
-from gapwatch.schemas import COLLECTIONS
+from gapwatch.schemas import COLLECTIONS, TOLERANCES
 from gapwatch.session import fresh_dir, read_table, stage
-from gapwatch.sources.catalog import collection_extents, normalize_granules, page_entries
+from gapwatch.sources.catalog import catalog_granules, collection_extents, normalize_granules, page_entries
 from gapwatch.functions.times import parse_iso_wall
 from gapwatch.sources.requests import list_items, registration_items
 from gapwatch.sources.store import save_version
@@ -35,29 +35,29 @@ def split_extents(spark: SparkSession, tables_dir: str, n: int = 4, as_of=REPORT
     return reg.split_extents(read_table(spark, tables_dir, "collections"), n, as_of)
 
 
-def decode_registration_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def decode_registration_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Registration bodies as one row per requested collection; bodies with an item
-    lacking name or version are refused whole (see :func:`refused_registrations`)."""
-    items, _ = registration_items(read_table(spark, tables_dir, "registration_requests"))
+    lacking name or version are refused whole and listed with their ``request_id`` and
+    error in ``<out_dir>/refused``."""
+    items, refused = registration_items(read_table(spark, tables_dir, "registration_requests"))
+    save_version(refused, f"{out_dir or fresh_dir(spark, 'registration-requests')}/refused", partition_col=None)
     return items.select("request_id", "item_index", "short_name", "version", "collection_id", "tolerance", "backfill")
 
 
-def refused_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Registration bodies refused whole, with ``request_id`` and the error."""
-    return registration_items(read_table(spark, tables_dir, "registration_requests"))[1]
-
-
-def _labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    items, _ = registration_items(read_table(spark, tables_dir, "registration_requests"))
+def _labels(spark: SparkSession, tables_dir: str, items: DataFrame) -> DataFrame:
     extents = collection_extents(read_table(spark, tables_dir, "collection_docs"))
-    return reg.register_collections(items, extents, read_table(spark, tables_dir, "collections"))
+    return stage(reg.register_collections(items, extents, read_table(spark, tables_dir, "collections")))
 
 
-def register_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Registration items labelled ``new``, ``force``, ``skip`` or ``not_found``, with the
-    catalog extent of new collections."""
-    return _labels(spark, tables_dir).select(
-        "request_id", "item_index", "collection_id", "status", "extent_start", "extent_end")
+def register_collections(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Register the requested collections and label each item ``new``, ``force``, ``skip``
+    or ``not_found``, with the catalog extent of new collections.
+
+    Registry, tolerances, gaps and refused bodies are written as :func:`register_and_backfill`
+    describes.
+    """
+    labels, _ = _register(spark, tables_dir, out_dir or fresh_dir(spark, "registration"))
+    return labels.select("request_id", "item_index", "collection_id", "status", "extent_start", "extent_end")
 
 
 def upsert_tolerances(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,10 +85,18 @@ def register_and_backfill(spark: SparkSession, tables_dir: str, out_dir: str | N
     gap over their extent and backfilled from their catalogued granules (matched by short
     name and version); known collections flagged ``force`` get a forced backfill of their
     stored gaps; tolerances of the requests are upserted.  The registry, tolerance and gap
-    tables are written as new versions under ``out_dir``.  Returns the backfilled gaps of
-    the new collections.
+    tables are written as new versions under ``out_dir``, and refused bodies with their
+    ``request_id`` and error to ``<out_dir>/refused``.  Returns the backfilled gaps of the
+    new collections.
     """
-    labels = _labels(spark, tables_dir).cache()
+    return _register(spark, tables_dir, out_dir or fresh_dir(spark, "registration"))[1]
+
+
+def _register(spark: SparkSession, tables_dir: str, root: str) -> tuple[DataFrame, DataFrame]:
+    """Carry out all registration requests; returns the labelled items and the new gaps."""
+    items, refused = registration_items(read_table(spark, tables_dir, "registration_requests"))
+    save_version(refused, f"{root}/refused", partition_col=None)
+    labels = _labels(spark, tables_dir, items)
     collections = read_table(spark, tables_dir, "collections")
     new = labels.filter(F.col("status") == "new")
     seeds = new.select("collection_id", F.col("extent_start").alias("start_ts"), F.col("extent_end").alias("end_ts"))
@@ -97,9 +105,7 @@ def register_and_backfill(spark: SparkSession, tables_dir: str, out_dir: str | N
                              ["short_name", "version", "collection_id"], "left_semi")
     new_gaps = backfill(seeds, new_gran)
 
-    root = out_dir or fresh_dir(spark, "registration")
     save_version(collections.unionByName(reg.new_registry_rows(labels)), f"{root}/collections", partition_col=None)
-    items, _ = registration_items(read_table(spark, tables_dir, "registration_requests"))
     save_version(reg.upsert_tolerances(read_table(spark, tables_dir, "tolerances"), items),
                  f"{root}/tolerances", partition_col=None)
     forced = labels.filter(F.col("status") == "force").select("collection_id").distinct()
@@ -111,34 +117,60 @@ def register_and_backfill(spark: SparkSession, tables_dir: str, out_dir: str | N
     save_version(untouched.unionByName(forced_gaps).unionByName(
         spark.read.schema("collection_id string, start_ts timestamp_ntz, end_ts timestamp_ntz").parquet(new_path)),
         f"{root}/gaps")
-    labels.unpersist()
-    return spark.read.schema("start_ts timestamp_ntz, end_ts timestamp_ntz, collection_id string").parquet(
+    return labels, spark.read.schema("start_ts timestamp_ntz, end_ts timestamp_ntz, collection_id string").parquet(
         new_path).select("collection_id", "start_ts", "end_ts")
 
 
-def bulk_register_from_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hand-made CSV lists turned into registration items with optional tolerances."""
+def bulk_register_from_lists(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hand-made CSV lists turned into registration items with optional tolerances, and
+    submitted as :func:`submit_collection_lists` describes."""
+    _submit(spark, tables_dir, out_dir or fresh_dir(spark, "lists"))
     kept, _ = list_items(read_table(spark, tables_dir, "collection_lists"))
     return kept.select("file_name", "line_no", "short_name", "version", "tolerance")
 
 
-def list_registration_bodies(spark: SparkSession, tables_dir: str, backfill_flag: str = "force") -> DataFrame:
-    """Registration request bodies (one per list file) for the kept list rows, ready to
-    submit: ``{"collections": [{"short_name", "version", "tolerance"}], "backfill"}``."""
-    kept, _ = list_items(read_table(spark, tables_dir, "collection_lists"))
-    item = F.struct("short_name", "version", "tolerance")
-    return kept.groupBy("file_name").agg(
-        F.to_json(F.struct(
-            F.transform(F.array_sort(F.collect_list(F.struct("line_no", item.alias("i")))), lambda x: x["i"]).alias("collections"),
-            F.lit(backfill_flag).alias("backfill"))).alias("body"))
+def submit_collection_lists(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Submit hand-made collection lists, and tell what became of each line.
+
+    Each kept line is a registration with a forced backfill, in order of file and line.
+    New collections get a gap over their catalog extent; then all listed ones lose the time
+    that their catalogued granules cover.  Tolerances are stored whatever the status.
+    ``collections``, ``tolerances`` and ``gaps`` are written as new versions under
+    ``out_dir``; skipped lines and bad tolerances go to ``<out_dir>/skipped``.
+
+    Returns ``file_name, line_no, collection_id, status``, the collection's number of
+    ``gaps`` (null if it wasn't found) and its ``tolerance`` after all lines.
+    """
+    return _submit(spark, tables_dir, out_dir or fresh_dir(spark, "lists"))
 
 
-def skipped_list_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """List lines skipped (headers, too few fields) and kept lines with a bad tolerance."""
+def _submit(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     kept, skipped = list_items(read_table(spark, tables_dir, "collection_lists"))
     bad = kept.filter("bad_tolerance").select("file_name", "line_no", F.lit(None).cast("string").alias("line"),
                                               F.lit("bad_tolerance").alias("reason"))
-    return skipped.unionByName(bad)
+    save_version(skipped.unionByName(bad), f"{root}/skipped", partition_col=None)
+    labels = _labels(spark, tables_dir, kept.select(
+        F.col("file_name").alias("received_at"), F.col("file_name").alias("request_id"), F.col("line_no").alias("item_index"),
+        "short_name", "version", collection_id_from_parts(F.col("short_name"), F.col("version")).alias("collection_id"),
+        "tolerance", F.lit("force").alias("backfill")))
+    new = reg.new_registry_rows(labels)
+    save_version(read_table(spark, tables_dir, "collections").unionByName(new), f"{root}/collections", partition_col=None)
+    tolerances = spark.read.schema(TOLERANCES).parquet(save_version(
+        reg.upsert_tolerances(read_table(spark, tables_dir, "tolerances"), labels), f"{root}/tolerances", partition_col=None))
+
+    listed = labels.filter(F.col("status") != "not_found").select("collection_id").distinct()
+    stored = read_table(spark, tables_dir, "gaps").select("collection_id", "start_ts", "end_ts")
+    granules = catalog_granules(read_table(spark, tables_dir, "granule_pages"))
+    gaps = stage(backfill(stored.unionByName(reg.seed_gaps(new)).join(listed, "collection_id", "left_semi"),
+                          granules.join(listed, "collection_id", "left_semi")))
+    save_version(stored.join(listed, "collection_id", "left_anti").unionByName(gaps), f"{root}/gaps")
+
+    counts = gaps.groupBy("collection_id").agg(F.count(F.lit(1)).alias("_gaps"))
+    return labels.drop("tolerance").join(counts, "collection_id", "left").join(
+        tolerances.withColumnRenamed("version_id", "version"), ["short_name", "version"], "left").select(
+        F.col("request_id").alias("file_name"), F.col("item_index").alias("line_no"), "collection_id", "status",
+        F.when(F.col("status") != "not_found", F.coalesce("_gaps", F.lit(0))).alias("gaps"),
+        F.coalesce("granule_gap", F.lit(0)).cast("long").alias("tolerance"))
 
 
 def drop_collections(spark: SparkSession, tables_dir: str, prefix: str = "OCNSST",
