@@ -15,7 +15,7 @@ from gapwatch.operators.registry import tolerance_table, with_tolerance
 from gapwatch.plans.common import REPORT_AS_OF, registered, tolerances_by_collection
 from gapwatch.schemas import REASONS
 from gapwatch.session import fresh_dir, read_table
-from gapwatch.sources.requests import reason_items
+from gapwatch.sources.requests import reason_items, registration_refusals
 from gapwatch.sources.store import save_version
 
 QUERY_START = "2000-01-01"
@@ -221,3 +221,40 @@ def add_known_gaps(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     bodies = bad_bodies.select("request_id", F.lit(None).cast("int").alias("item_index"), F.col("error").alias("rule"))
     save_version(refused.unionByName(bodies), f"{root}/refused", partition_col=None)
     return out.select("request_id", "item_index", "collection_id", "start_ts", "end_ts", "reason", "accepted")
+
+
+#: Causes told to callers, for the rules that an item breaks by itself.
+_CAUSES = {"missing_field": "missing_field", "unregistered": "unregistered", "bad_time": "bad_time",
+           "min_length": "too_short", "reason_too_long": "too_long"}
+
+
+def refused_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every refused registration and reason request, with the first item at fault and why.
+
+    Requests are decided as in :func:`add_known_gaps`.  An item is at fault for an ``overlap``
+    with a stored reason, an item of an earlier accepted request or an earlier item of its own.
+    Columns ``request_kind, request_id, item_index, cause``; no item is named for a bad body.
+    """
+    items, bad_bodies = reason_items(read_table(spark, tables_dir, "reason_requests"))
+    ruled = _static_rules(items, read_table(spark, tables_dir, "reasons"), registered(spark, tables_dir)).checkpoint()
+    own = F.create_map(*[F.lit(x) for pair in _CAUSES.items() for x in pair])[F.col("rule")]
+    faults = ruled.select("request_id", "item_index", own.alias("cause")).filter(F.col("cause").isNotNull())
+    stored = ruled.filter(F.col("rule") == "overlaps_stored").select("request_id", "item_index")
+
+    shaped = ruled.filter(own.isNull()).select("request_id", "received_at", "item_index", *KEY, "start_ts", "end_ts")
+    accepted = _accept_in_order(spark, ruled).filter("accepted").select("request_id")
+    before = shaped.select("request_id", F.col("received_at").alias("_bt"), F.col("item_index").alias("_bi"), *KEY,
+                           F.col("start_ts").alias("_bs"), F.col("end_ts").alias("_be"))
+    bounds = ("start_ts", "end_ts"), ("_bs", "_be")
+    same = overlap_join(shaped, before.drop("_bt"), [*KEY, "request_id"], *bounds).filter("_bi < item_index")
+    taken = before.join(accepted, "request_id", "left_semi").drop("_bi").withColumnRenamed("request_id", "_br")
+    earlier = overlap_join(shaped, taken, KEY, *bounds).filter(
+        (F.col("_bt") < F.col("received_at")) | ((F.col("_bt") == F.col("received_at")) & (F.col("_br") < F.col("request_id"))))
+    overlaps = stored.unionByName(same.select(*stored.columns)).unionByName(earlier.select(*stored.columns))
+    first = faults.unionByName(overlaps.withColumn("cause", F.lit("overlap"))).groupBy("request_id").agg(
+        F.min(F.struct("item_index", "cause")).alias("_f")).select("request_id", "_f.item_index", "_f.cause")
+    bodies = bad_bodies.select("request_id", F.lit(None).cast("int").alias("item_index"), F.lit("bad_body").alias("cause"))
+    calls = registration_refusals(read_table(spark, tables_dir, "registration_requests"))
+    columns = ["request_id", "item_index", "cause"]
+    return calls.select(F.lit("registration").alias("request_kind"), *columns).unionByName(
+        first.unionByName(bodies).select(F.lit("reason").alias("request_kind"), *columns))
