@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gapwatch.session import small_side
+
 #: Families by language code; a language that isn't here is a family of its own.
 FAMILIES = {
     "germanic": ["en", "de", "nl", "sv", "da", "no", "nb", "nn", "is", "af"],
@@ -109,6 +111,10 @@ def fit(texts: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str
     """
     labelled = texts.where(F.col(lang).isNotNull()).select(
         F.col(doc_id).alias("id"), F.col(lang).alias("lang"), F.xxhash64(doc_id).alias("draw"))
+    # Of a frequent language, only low draws are ranked: about twice as many as can be chosen.
+    sizes = small_side(labelled.groupBy("lang").agg(F.count("*").alias("size")))
+    low = (F.col("draw") / F.lit(2.0 ** 64) + 0.5) * F.col("size") <= 2 * per_language + 50
+    labelled = labelled.join(sizes, "lang").where(low).drop("size")
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "id"))
     chosen = labelled.withColumn("place", place).where(F.col("place") <= per_language).orderBy("place", "draw").limit(most)
 
