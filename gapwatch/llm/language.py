@@ -8,13 +8,13 @@ letter sequences of a whole text.
 from __future__ import annotations
 
 import itertools
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +30,7 @@ UNKNOWN = "und"
 FEATURES = 1 << 13
 #: Texts that the model learns from: of each language, and in all.
 TEXTS_PER_LANGUAGE, TEXTS = 600, 6000
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _CHUNK = 1 << 20
 #: Lower case for ASCII letters; all other ASCII characters part words.
 _FOLDED = np.array([b if b >= 128 or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256)], np.uint32)

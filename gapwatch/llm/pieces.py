@@ -17,10 +17,10 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
-#: Characters of text that are split and looked up at a time.
-BATCH_CHARS = 1 << 19
-#: Pieces that a worker keeps, and the longest one that it keeps, in characters.
-KEPT_PIECES, KEPT_CHARS = 1_000_000, 64
+#: Bytes of text (UTF-8) that are split and looked up at a time.
+BATCH_BYTES = 1 << 19
+#: Pieces and ids that a worker keeps before it starts anew, and the longest piece that it keeps, in characters.
+KEPT_PIECES, KEPT_IDS, KEPT_CHARS = 250_000, 4_000_000, 64
 
 _RUN_OF_MARKS = re.compile(r"[.,](?=[ \n])(?<=[^\w\s].|_.)")
 _PLAIN_STEPS = ["NFC", "Replace", "Lowercase"]
@@ -46,17 +46,18 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
-def cut_texts(texts: Iterable[str], limit: int = BATCH_CHARS) -> Iterator[tuple[list[int], list[str]]]:
-    """Batches of about ``limit`` characters: the row of each part, and the parts.
+def cut_texts(texts: Iterable[str], most: int = BATCH_BYTES) -> Iterator[tuple[list[int], list[str]]]:
+    """Batches of about ``most`` bytes: the row of each part, and the parts.
 
     A text longer than the limit is cut before a space or line end, into several parts; a
     run without either stays whole.
     """
     rows: list[int] = []
     parts: list[str] = []
-    room = limit
+    room = most
     for row, text in enumerate(texts):
-        at = 0
+        at, width = 0, 1 if text.isascii() else len(text.encode("utf-8", "replace")) / len(text)
+        limit = max(1, int(most / width))
         while at < len(text):
             end = len(text)
             if end - at > limit:
@@ -66,11 +67,11 @@ def cut_texts(texts: Iterable[str], limit: int = BATCH_CHARS) -> Iterator[tuple[
                     end = min(after, default=len(text))
             rows.append(row)
             parts.append(text[at:end])
-            room -= end - at
+            room -= (end - at) * width
             at = end
             if room <= 0:
                 yield rows, parts
-                rows, parts, room = [], [], limit
+                rows, parts, room = [], [], most
     if rows:
         yield rows, parts
 
@@ -175,10 +176,13 @@ class PieceTable:
         self.n_ids, self.n_codes = 0, 1
 
     def look_up(self, words: list[str]) -> np.ndarray:
-        """A code for each piece, for ``starts`` and ``counts``, learning new pieces."""
-        if self.n_codes > KEPT_PIECES:
+        """A code for each piece, for ``starts`` and ``counts``, learning new pieces.
+
+        Codes hold until the next call, which writes over the ids of pieces too long to keep.
+        """
+        if self.n_codes > KEPT_PIECES or self.n_ids > KEPT_IDS:
             self.clear()
-        new = list(set(words).difference(self.known))
+        new = sorted(set(words).difference(self.known), key=lambda piece: len(piece) > KEPT_CHARS)
         ids, counts = self.encode(new)
         first, end = self.n_codes, self.n_codes + len(new)
         self.ids = _room(self.ids, self.n_ids + len(ids))
@@ -186,12 +190,11 @@ class PieceTable:
         self.ids[self.n_ids:self.n_ids + len(ids)] = ids
         self.starts[first:end] = self.n_ids + np.cumsum(counts) - counts
         self.counts[first:end] = counts
-        self.n_ids, self.n_codes = self.n_ids + len(ids), end
         self.known.update(zip(new, range(first, end)))
         codes = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        for piece in new:
-            if len(piece) > KEPT_CHARS:
-                del self.known[piece]
+        while new and len(new[-1]) > KEPT_CHARS:
+            del self.known[new.pop()]
+        self.n_ids, self.n_codes = self.n_ids + int(counts[:len(new)].sum()), first + len(new)
         return codes
 
     def _batches(self, texts: list[str], total: np.ndarray) -> Iterator[np.ndarray]:

@@ -90,13 +90,14 @@ def write_shards(records: DataFrame, slot_map: DataFrame, folder: str, key: str
 
     Adds ``size``, ``slot`` (the record's position in its shard, from 0 without gaps),
     ``virtual_slot`` and ``shard``; columns of these names are replaced.  A record with a
-    null key has a slot like any other, and records with equal keys share one.
+    null key has a slot like any other, and records with equal keys share one.  An empty table
+    gives no rows.
     """
     placed = with_slot(records.drop("slot", "shard", "place", "first"), key, text).join(
         F.broadcast(slot_map), "virtual_slot")
     # Slots in map order keep a shard's records in few tasks, and so in few files.
     ordered = placed.repartitionByRange("place")
     position = F.row_number().over(Window.partitionBy("place").orderBy(key))
-    (ordered.withColumn("slot", (F.col("first") + position - 1).cast("long")).drop("place", "first")
-     .write.partitionBy("shard").option("compression", "zstd").parquet(folder))
-    return records.sparkSession.read.parquet(folder)
+    placed = ordered.withColumn("slot", (F.col("first") + position - 1).cast("long")).drop("place", "first")
+    placed.write.partitionBy("shard").option("compression", "zstd").parquet(folder)
+    return records.sparkSession.read.schema(placed.schema).parquet(folder)

@@ -13,7 +13,7 @@ def token_count(text: Column, tokenizer_path: str) -> Column:
     """Number of tokens of each text (null: none), as the tokenizers library counts them.
 
     Texts reach Python in Arrow batches.  There they are encoded in batches of equal size
-    in characters, not rows: short texts are joined, long ones are cut at a space or line
+    in bytes, not rows: short texts are joined, long ones are cut at a space or line
     end, where this kind of tokenizer never joins anything.  Only lengths come back.
     """
 

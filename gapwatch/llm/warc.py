@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwatch.llm.files import locate, new_file
+from gapwatch.session import small_side
 
 _HEX5 = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -39,15 +40,18 @@ def export_pages(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
 
     Of records with equal payloads of ``least_bytes`` or more, the one with the smallest
     page_id is the response, and the others are revisits that refer to it and leave the
-    payload out.  A null html is an empty payload; a null url gives a record without one.
+    payload out.  A null html is an empty payload; a null url gives a record without one, and
+    a null page_id is always a response.  Page ids must be unique.  No rows give no records.
     """
     payload = F.coalesce("html", F.lit(""))
     full = pages.select("page_id", "url", payload.alias("html"), sha1_base32(payload.cast("binary")).alias("digest"),
                         F.octet_length(payload).cast("long").alias("n_bytes"))
-    copies = (full.where(F.col("n_bytes") >= least_bytes).groupBy("digest")
-              .agg(F.min("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    linked = full.join(copies, "digest", "left")
-    revisit = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original"))
+    # Only ids and digests move to find copies; payloads stay where they are while copies are few.
+    sums = full.where(F.col("n_bytes") >= least_bytes).select("page_id", "digest")
+    first = sums.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
+    copies = sums.join(first, "digest").where("page_id <> original").select("page_id", "original").distinct()
+    linked = full.join(small_side(copies, 1_000_000), "page_id", "left")
+    revisit = F.col("original").isNotNull()
     line = lambda name, value: F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
     name = lambda page: F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
@@ -57,7 +61,7 @@ def export_pages(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
     head = F.concat(
         F.lit("WARC/1.0\r\n"), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         line("WARC-Record-ID", F.coalesce(name(F.col("page_id")), F.lit("<urn:page:>"))), line("WARC-Target-URI", url),
-        line("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        line("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         line("WARC-Refers-To", F.when(revisit, name(F.col("original")))),
         line("WARC-Profile", F.when(revisit, "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
