@@ -7,8 +7,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapwatch.llm import bpe, decontamination, language, near_duplicates, sharding, token_archive, token_counts, vector_search, warc
-from gapwatch.session import fresh_dir
+from gapwatch.llm import (
+    bpe,
+    centroids,
+    decontamination,
+    language,
+    lexical_index,
+    lexical_search,
+    near_duplicates,
+    quality,
+    sharding,
+    token_archive,
+    token_counts,
+    vector_search,
+    warc,
+)
+from gapwatch.session import fresh_dir, small_side
 
 #: The tokenizer of the jobs below, in the folder that the environment names.
 TOKENIZER = "word_bpe_49k.json"
@@ -93,3 +107,26 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicate documents that every document belongs to."""
     return near_duplicates.near_duplicates(read(spark, tables_dir, "documents"))
+
+
+def rank_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    index = lexical_index.write_index(read(spark, tables_dir, "documents"), fresh_dir(spark, "lexical-index"))
+    return lexical_search.search(index, read(spark, tables_dir, "benchmark"), 20)
+
+
+def cluster_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All complete embeddings of 64 components in 8 clusters, after 10 rounds."""
+    rows = read(spark, tables_dir, "embeddings").where(centroids.is_usable(F.col("embedding"), 64))
+    whole = rows.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector"))
+    return centroids.cluster(whole, k=8, rounds=10, seed="3")
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is of good quality, learned from three quarters of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    labels = read(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = quality.fit(docs.where(~F.col("held_out")).join(small_side(labels, 1_000_000), "doc_id"))
+    scored = docs.select("doc_id", "held_out", quality.score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
