@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapwatch.functions.times import micros_between, to_ntz
+from gapwatch.functions.times import to_ntz
 from gapwatch.operators.sweep import DEFAULT_BUCKET_MICROS, label_runs, ordered_scan, runs, time_bucket
 
 KEY = ("collection_id",)
@@ -103,13 +103,6 @@ def filter_window(df: DataFrame, start=None, end=None, start_col: str = "start_t
     return df.filter(cond)
 
 
-def at_least(df: DataFrame, seconds: Column | int, start_col: str = "start_ts",
-             end_col: str = "end_ts") -> DataFrame:
-    """Rows at least ``seconds`` long, fractions counted, equality passing."""
-    sec = seconds if isinstance(seconds, Column) else F.lit(seconds)
-    return df.filter(micros_between(start_col, end_col) >= sec.cast("long") * F.lit(1_000_000))
-
-
 def clip(df: DataFrame, lo: Column, hi: Column, start_col: str = "start_ts",
          end_col: str = "end_ts") -> DataFrame:
     """Cut each row's interval to ``[lo, hi)``; rows left empty are dropped."""
@@ -143,4 +136,3 @@ def row_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], buck
     """1-based position of each row within its key in ``order``, without a per-key window."""
     scanned = ordered_scan(df, keys, order, bucket, running=[("_before", "count", F.lit(1))])
     return scanned.withColumn(name, (F.col("_before") + 1).cast("int")).drop("_before")
-

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapwatch.operators.intervals import KEY, endpoints, subtract_intervals, union_intervals
+from gapwatch.operators.intervals import KEY, endpoints, merge_intervals, subtract_intervals, union_intervals
 from gapwatch.operators.overlap import overlap_join
 from gapwatch.operators.sweep import ordered_scan, runs, time_bucket
-from gapwatch.session import stage
+from gapwatch.session import small_side, stage
 
 _INTERVAL = ["collection_id", "start_ts", "end_ts"]
 
@@ -41,9 +41,22 @@ def backfill(seeds: DataFrame, granules: DataFrame) -> DataFrame:
     return subtract_intervals(seeds.select(*_INTERVAL), granules.select(*_INTERVAL))
 
 
-def touched_collections(granules: DataFrame) -> DataFrame:
-    """Distinct collection ids a batch changes (the partitions a writer must rewrite)."""
-    return granules.select("collection_id").distinct()
+def touched(gaps: DataFrame, granules: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The gaps of the collections that a batch concerns, and the ids of these collections.
+
+    Only they need to be computed and written anew.
+    """
+    ids = small_side(granules.select("collection_id").distinct())
+    return gaps.join(ids, "collection_id", "left_semi"), ids
+
+
+def canonical(gaps: DataFrame) -> DataFrame:
+    """Gaps with touching ones merged.  Collections without any, which are most, pass as they are."""
+    rows = gaps.select(*_INTERVAL)
+    ends = rows.select("collection_id", F.col("end_ts").alias("start_ts"))
+    uneven = small_side(rows.join(ends, ["collection_id", "start_ts"], "left_semi").select("collection_id").distinct())
+    return rows.join(uneven, "collection_id", "left_anti").unionByName(
+        merge_intervals(rows.join(uneven, "collection_id", "left_semi")))
 
 
 def deletion_overlaps(gaps: DataFrame, deleted: DataFrame) -> DataFrame:

@@ -48,12 +48,19 @@ def close_last_open_gap(gaps: DataFrame, as_of) -> DataFrame:
     return d.withColumn("end_ts", F.when(close, to_ntz(as_of)).otherwise(F.col("end_ts"))).drop("_last")
 
 
-def close_open_rows(rows: DataFrame, as_of, clear: tuple[str, ...] = ("reason",)) -> DataFrame:
+def close_open_rows(rows: DataFrame, as_of, clear: tuple[str, ...] = ("reason",), last_row: bool = False) -> DataFrame:
     """Per collection, the latest-starting row whose end is in year 9999 ends at ``as_of``
-    and loses the ``clear`` columns; then identical rows collapse."""
-    open_start = rows.filter(is_open_end("end_ts")).groupBy(*KEY).agg(F.max("start_ts").alias("_open"))
-    d = rows.join(open_start, list(KEY), "left")
-    hit = F.coalesce((F.col("start_ts") == F.col("_open")) & is_open_end("end_ts"), F.lit(False))
+    and loses the ``clear`` columns; then identical rows collapse.
+
+    With ``last_row`` that row must be the collection's last one (latest start, then latest
+    end): an open row that another one follows stays open.
+    """
+    able = rows if last_row else rows.filter(is_open_end("end_ts"))
+    last = able.groupBy(*KEY).agg(F.max(F.struct("start_ts", "end_ts")).alias("_open"))
+    d = rows.join(last, list(KEY), "left")
+    here = F.col("start_ts") == F.col("_open.start_ts")
+    here = here & (F.col("end_ts") == F.col("_open.end_ts")) if last_row else here
+    hit = F.coalesce(here & is_open_end("end_ts"), F.lit(False))
     d = d.withColumn("end_ts", F.when(hit, to_ntz(as_of)).otherwise(F.col("end_ts")))
     for c in clear:
         d = d.withColumn(c, F.when(hit, F.lit(None).cast(rows.schema[c].dataType)).otherwise(F.col(c)))
@@ -73,6 +80,7 @@ def query_gaps(
     end=None,
     as_of=None,
     unknown_only: bool = False,
+    close_last_row: bool = False,
 ) -> DataFrame:
     """The main gap read for every collection of ``gaps``.
 
@@ -83,7 +91,8 @@ def query_gaps(
     whole with a null reason (``unknown_only`` keeps only gaps no reason overlaps, with a
     null reason); identical rows collapse and pieces shorter than the tolerance go; finally
     the latest-starting row ending in year 9999 ends at ``as_of`` with a null reason, so an
-    open gap passes any tolerance.  Columns ``collection_id, start_ts, end_ts, reason``.
+    open gap passes any tolerance.  With ``close_last_row`` only a collection's very last row
+    can end so.  Columns ``collection_id, start_ts, end_ts, reason``.
     """
     if start is not None and end is not None and to_ntz_value(start) > to_ntz_value(end):
         raise ValueError("start is after end")
@@ -100,7 +109,7 @@ def query_gaps(
     pieces = pieces.select("collection_id", "start_ts", "end_ts", "reason", "tolerance_s").distinct()
     pieces = long_enough(pieces).drop("tolerance_s")
     if as_of is not None:
-        pieces = close_open_rows(pieces, as_of)
+        pieces = close_open_rows(pieces, as_of, last_row=close_last_row)
     return pieces
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,16 +22,6 @@ def seed_gaps(collections: DataFrame) -> DataFrame:
     )
 
 
-def split_registered(df: DataFrame, registered_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows of registered collections, rows of unknown ones), by exact id match.
-
-    ``registered_ids`` holds distinct ``collection_id`` values (broadcast when small);
-    rows with a null id are unknown.
-    """
-    ids = registered_ids.select("collection_id").distinct()
-    return df.join(ids, "collection_id", "left_semi"), df.join(ids, "collection_id", "left_anti")
-
-
 def tolerance_table(tolerances: DataFrame) -> DataFrame:
     """The key-value tolerance table without repeated copies of a key."""
     return tolerances.dropDuplicates(["short_name", "version_id"])
@@ -190,8 +178,3 @@ def audit_constraints(collections: DataFrame, gaps: DataFrame, reasons: DataFram
         ("duplicate", F.col("_n") > 1),
     ])
     return crules.unionByName(grules).unionByName(rrules)
-
-
-def as_of_or_now(as_of) -> dt.datetime | str:
-    """``as_of`` or, when None, the current UTC wall time."""
-    return as_of if as_of is not None else dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

@@ -37,7 +37,8 @@ def granule_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     One endpoint sweep does both: coverage counts find the runs, and a +1 at each distinct
     granule's start, carried through the sweep, counts the granules inside each run.
     """
-    g = stage(normalize(flatten_pages(read_table(spark, tables_dir, "granule_pages"))).filter("valid"))
+    # Ends that differ within a second are the same once normalized.
+    g = stage(normalize(flatten_pages(read_table(spark, tables_dir, "granule_pages"))).filter("valid").distinct())
     ev = endpoints(g, KEY, "d", ["n"]).unionByName(
         g.select("collection_id", F.col("start_ts").alias("ts"), F.lit(0).alias("d"), F.lit(1).alias("n")))
     res = label_runs(ev, KEY, ["d", "n"], lambda c: F.when(c["d"] > 0, F.lit("covered")), carry=["n"])

@@ -24,6 +24,7 @@ from gapwatch.sources.catalog import (
     skipped_entries,
 )
 from gapwatch.sources.store import committed_versions, load_partitioned, save_partitioned, save_state, save_version
+from gapwatch.sources.tables import Change, Tables
 
 INTERVAL_SCHEMA = "collection_id string, start_ts timestamp_ntz, end_ts timestamp_ntz"
 _INTERVAL = ["collection_id", "start_ts", "end_ts"]
@@ -59,12 +60,15 @@ def backfill_gaps(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 def forced_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Re-apply every catalogued granule to the stored gaps of registered collections
-    without resetting them; time outside the stored gaps is never added."""
-    reg_ids = registered(spark, tables_dir).select("collection_id")
-    stored = read_table(spark, tables_dir, "gaps").join(reg_ids, "collection_id", "left_semi")
-    gaps = mt.apply_ingest(stored, _registered_granules(spark, tables_dir))
-    path = save_version(gaps, f"{(out_dir or fresh_dir(spark, 'forced-backfill'))}/gaps")
-    return _read_intervals(spark, path)
+    without resetting them; time outside the stored gaps is never added.
+
+    Only collections with granules are written anew, to the tables under ``out_dir``.
+    """
+    tables = Tables(spark, out_dir or fresh_dir(spark, "forced-backfill"), tables_dir)
+    granules = _registered_granules(spark, tables_dir)
+    gaps, ids = mt.touched(tables.read("gaps"), granules)
+    tables.commit("forced backfill", {"gaps": Change(mt.apply_ingest(gaps, granules), ids)})
+    return mt.canonical(tables.read("gaps").join(registered(spark, tables_dir), "collection_id", "left_semi"))
 
 
 def staged_backfill(spark: SparkSession, tables_dir: str, n: int = 4, as_of=REPORT_AS_OF,
@@ -108,8 +112,9 @@ def _batch(spark: SparkSession, tables_dir: str, op: str, classified: DataFrame
 def apply_ingest_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stored gaps minus the union of one batch of valid ingest notifications' granules.
 
-    Only collections with batch granules change; the others keep their gaps (touching ones
-    merged).  Left-out ingest messages (unregistered collection or bad times) are written
+    Only collections with batch granules are computed and written, to the tables under
+    ``out_dir``; the others keep their rows and files (touching gaps are merged in the
+    result).  Left-out ingest messages (unregistered collection or bad times) are written
     with their ``message_id`` and cause to ``<out_dir>/left_out``.
     """
     root = out_dir or fresh_dir(spark, "ingest")
@@ -117,19 +122,24 @@ def apply_ingest_batch(spark: SparkSession, tables_dir: str, out_dir: str | None
     ev = classified.filter(F.col("op") == "ingest")
     left_out = ev.filter(F.col("error").isNotNull()).select("sequence_number", "message_id", "collection_id", "error")
     save_version(left_out, f"{root}/left_out", partition_col=None)
-    gaps = mt.apply_ingest(read_table(spark, tables_dir, "gaps"), _batch(spark, tables_dir, "ingest", classified))
-    return _read_intervals(spark, save_version(gaps, f"{root}/gaps"))
+    tables, batch = Tables(spark, root, tables_dir), _batch(spark, tables_dir, "ingest", classified)
+    gaps, ids = mt.touched(tables.read("gaps"), batch)
+    tables.commit("ingest", {"gaps": Change(mt.apply_ingest(gaps, batch), ids)})
+    return mt.canonical(tables.read("gaps"))
 
 
 def apply_delete_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stored gaps united with the whole time of one batch of deleted granules, merged with
-    neighbouring gaps; the audit warnings of the batch go to ``<out_dir>/warnings``."""
+    neighbouring gaps; the audit warnings of the batch go to ``<out_dir>/warnings``.
+
+    Only collections with deletes are computed and written, as in :func:`apply_ingest_batch`.
+    """
     root = out_dir or fresh_dir(spark, "delete")
-    deleted = _batch(spark, tables_dir, "delete")
-    stored = read_table(spark, tables_dir, "gaps")
-    save_version(mt.deletion_overlaps(stored, deleted), f"{root}/warnings", partition_col=None)
-    gaps = mt.apply_deletes(stored, deleted)
-    return _read_intervals(spark, save_version(gaps, f"{root}/gaps"))
+    tables, batch = Tables(spark, root, tables_dir), _batch(spark, tables_dir, "delete")
+    gaps, ids = mt.touched(tables.read("gaps"), batch)
+    save_version(mt.deletion_overlaps(gaps, batch), f"{root}/warnings", partition_col=None)
+    tables.commit("delete", {"gaps": Change(mt.apply_deletes(gaps, batch), ids)})
+    return mt.canonical(tables.read("gaps"))
 
 
 def deletion_overlap_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def query_time_gaps(spark: SparkSession, tables_dir: str, start=QUERY_START, end
     if not tolerance:
         tol = tol.withColumn("tolerance_s", F.lit(0).cast("long"))
     return q.query_gaps(_registered_gaps(spark, tables_dir), read_table(spark, tables_dir, "reasons"),
-                        tol, start, end, as_of)
+                        tol, start, end, as_of, close_last_row=True)
 
 
 def unknown_time_gaps(spark: SparkSession, tables_dir: str, start=QUERY_START, end=QUERY_END,

@@ -40,10 +40,13 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_dir(spark)}/gapwatch/{label}-{uuid.uuid4().hex}"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one of the service's Parquet tables with its explicit schema."""
+def read_table(spark: SparkSession, tables_dir, name: str) -> DataFrame:
+    """Read one of the service's tables with its explicit schema: from a folder of Parquet
+    tables, or from :class:`gapwatch.sources.tables.Tables` as last committed."""
     from gapwatch.schemas import TABLES
 
+    if not isinstance(tables_dir, str):
+        return tables_dir.read(name)
     return spark.read.schema(TABLES[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
