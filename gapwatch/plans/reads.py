@@ -205,15 +205,22 @@ def add_known_gaps(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     written as a version under ``out_dir``; refused items, and bodies that can't be read,
     go with the broken rule to a version of ``<out_dir>/refused``.  Returns one row per item with ``accepted``.
     """
+    root = out_dir or fresh_dir(spark, "reasons")
+    out = decided_reasons(spark, tables_dir, root)
+    new_rows = out.filter("accepted").select(*REASONS.fieldNames())
+    save_version(read_table(spark, tables_dir, "reasons").unionByName(new_rows), f"{root}/reasons")
+    return out
+
+
+def decided_reasons(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """Every item of the reason requests with ``accepted``, as :func:`add_known_gaps` decides;
+    what is refused goes to ``<root>/refused``."""
     items, bad_bodies = reason_items(read_table(spark, tables_dir, "reason_requests"))
     reasons = read_table(spark, tables_dir, "reasons")
     ruled = _static_rules(items, reasons, registered(spark, tables_dir)).checkpoint()
     decisions = _accept_in_order(spark, ruled)
     out = ruled.join(decisions, "request_id", "left").withColumn("accepted", F.coalesce("accepted", F.lit(False)))
     out = out.checkpoint()
-    root = out_dir or fresh_dir(spark, "reasons")
-    new_rows = out.filter("accepted").select(*REASONS.fieldNames())
-    save_version(reasons.unionByName(new_rows), f"{root}/reasons")
     # An item that breaks no rule by itself is refused with its request, or because of one before it.
     broken = ruled.groupBy("request_id").agg(F.max(F.col("rule").isNotNull()).alias("_own"))
     why = F.coalesce("rule", F.when(F.col("_own"), "other_item_refused").otherwise("overlaps_earlier_request"))

@@ -70,7 +70,7 @@ def upsert_tolerances(spark: SparkSession, tables_dir: str, out_dir: str | None
     return spark.read.schema("short_name string, version_id string, granule_gap long").parquet(path)
 
 
-def _catalog_granules_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+def catalog_granules_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid normalized catalogue granules keyed by the raw ``(short_name, version)``."""
     e = page_entries(read_table(spark, tables_dir, "granule_pages")).select(
         "short_name", "version", "collection_id", F.col("entry_id").alias("granule_id"),
@@ -92,18 +92,29 @@ def register_and_backfill(spark: SparkSession, tables_dir: str, out_dir: str | N
     return _register(spark, tables_dir, out_dir or fresh_dir(spark, "registration"))[1]
 
 
-def _register(spark: SparkSession, tables_dir: str, root: str) -> tuple[DataFrame, DataFrame]:
-    """Carry out all registration requests; returns the labelled items and the new gaps."""
+def labelled_items(spark: SparkSession, tables_dir: str, root: str) -> tuple[DataFrame, DataFrame]:
+    """The items of all registration requests, and the same with their labels; refused bodies
+    go to ``<root>/refused``."""
     items, refused = registration_items(read_table(spark, tables_dir, "registration_requests"))
     save_version(refused, f"{root}/refused", partition_col=None)
-    labels = _labels(spark, tables_dir, items)
-    collections = read_table(spark, tables_dir, "collections")
+    return items, _labels(spark, tables_dir, items)
+
+
+def new_collection_gaps(labels: DataFrame, granules: DataFrame) -> DataFrame:
+    """Gaps of newly registered collections: their catalog extent minus their granules,
+    which are matched by short name and version as sent."""
     new = labels.filter(F.col("status") == "new")
     seeds = new.select("collection_id", F.col("extent_start").alias("start_ts"), F.col("extent_end").alias("end_ts"))
-    granules = stage(_catalog_granules_by_name(spark, tables_dir))
-    new_gran = granules.join(new.select("short_name", "version", "collection_id"),
-                             ["short_name", "version", "collection_id"], "left_semi")
-    new_gaps = backfill(seeds, new_gran)
+    names = ["short_name", "version", "collection_id"]
+    return backfill(seeds, granules.join(new.select(*names), names, "left_semi"))
+
+
+def _register(spark: SparkSession, tables_dir: str, root: str) -> tuple[DataFrame, DataFrame]:
+    """Carry out all registration requests; returns the labelled items and the new gaps."""
+    items, labels = labelled_items(spark, tables_dir, root)
+    collections = read_table(spark, tables_dir, "collections")
+    granules = stage(catalog_granules_by_name(spark, tables_dir))
+    new_gaps = new_collection_gaps(labels, granules)
 
     save_version(collections.unionByName(reg.new_registry_rows(labels)), f"{root}/collections", partition_col=None)
     save_version(reg.upsert_tolerances(read_table(spark, tables_dir, "tolerances"), items),
