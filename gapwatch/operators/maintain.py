@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gapwatch.constants import MICROS_PER_DAY
+from gapwatch.functions.times import from_micros, micros, micros_between
 from gapwatch.operators.intervals import KEY, endpoints, merge_intervals, subtract_intervals, union_intervals
 from gapwatch.operators.overlap import overlap_join
 from gapwatch.operators.sweep import ordered_scan, runs, time_bucket
@@ -122,6 +124,53 @@ def event_winners(events: DataFrame) -> DataFrame:
         *_INTERVAL, F.col("_w.seq").alias("seq"), F.col("_w.op").alias("op")))
 
 
+#: What a held winner is found by: its collection, and a cell of time.
+CELL = ["collection_id", "level", "cell"]
+
+
+def in_cells(events: DataFrame) -> DataFrame:
+    """Events cut at the borders of cells: days, or spans of 32, 32² or 32³ days for long ones.
+
+    So an event of any length lies in few cells, and new events concern few of those held.
+    """
+    length = micros_between("start_ts", "end_ts")
+    level = F.lit(3)
+    for n in (2, 1, 0):
+        level = F.when(length <= MICROS_PER_DAY * 32 ** (n + 1), n).otherwise(level)
+    d = events.filter(F.col("start_ts") < F.col("end_ts")).select(
+        "collection_id", level.alias("level"), micros("start_ts").alias("_s"), micros("end_ts").alias("_e"), "seq", "op")
+    d = d.withColumn("_w", F.expr(f"shiftleft({MICROS_PER_DAY}L, 5 * level)"))
+    cells = F.sequence(F.expr("(_s - pmod(_s, _w)) div _w"), F.expr("(_e - 1 - pmod(_e - 1, _w)) div _w"))
+    begin, end = F.col("cell") * F.col("_w"), (F.col("cell") + 1) * F.col("_w")
+    return d.withColumn("cell", F.explode(cells)).select(
+        *CELL, from_micros(F.greatest("_s", begin)).alias("start_ts"), from_micros(F.least("_e", end)).alias("end_ts"), "seq", "op")
+
+
+def update_winners(held: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Winners of the cells that new events concern, and these cells.
+
+    ``held`` has the winners so far, by cell.  The work depends on the events and on what is
+    held of their cells, not on all that came before.
+    """
+    new = stage(in_cells(events))
+    cells = small_side(new.select(*CELL).distinct())
+    place = F.concat_ws("|", "level", "cell", "collection_id").alias("collection_id")
+    both = held.join(cells, CELL, "left_semi").select(*new.columns).unionByName(new)
+    part = F.split("collection_id", "[|]", 3)
+    won = event_winners(stage(both.select(place, "start_ts", "end_ts", "seq", "op")))
+    return won.select(part[2].alias("collection_id"), part[0].cast("int").alias("level"), part[1].cast("long").alias("cell"),
+                      "start_ts", "end_ts", "seq", "op"), cells
+
+
+def winners_of_cells(held: DataFrame) -> DataFrame:
+    """Winners by instant from winners by cell: where long events have cells of their own,
+    they are held against the short ones."""
+    mixed = small_side(held.filter("level > 0").select("collection_id").distinct())
+    columns = ["collection_id", "start_ts", "end_ts", "seq", "op"]
+    return held.join(mixed, "collection_id", "left_anti").select(*columns).unionByName(
+        event_winners(stage(held.join(mixed, "collection_id", "left_semi").select(*columns))).select(*columns))
+
+
 def apply_winners(gaps: DataFrame, winners: DataFrame) -> DataFrame:
     """Gaps after the winning events: delete-won time is a gap, ingest-won time is covered,
     time no event touched keeps its stored state."""

@@ -13,6 +13,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -74,20 +75,23 @@ def save_state(df: DataFrame, root: str, version: str, key: str = "collection_id
     return path
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    """Folders of the committed versions under ``root``, oldest first."""
-    log = f"{root.rstrip('/')}/commits"
+def _commit_log(spark: SparkSession, root: str) -> DataFrame:
+    log = spark.read.schema("version string").option("recursiveFileLookup", "true")
     try:
-        names = [r.version for r in spark.read.schema("version string").option("recursiveFileLookup", "true")
-                 .parquet(log).collect()]
-    except Exception as exc:  # nothing committed yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return []
-        raise
-    return [f"{root.rstrip('/')}/v={n}" for n in sorted(set(names))]
+        return log.parquet(f"{root.rstrip('/')}/commits")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "version string")  # nothing committed yet
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[str]:
+    """Folders of all committed versions under ``root``, oldest first.  For jobs that write a
+    fixed number of them; otherwise ask for the latest one."""
+    return [f"{root.rstrip('/')}/v={r.version}" for r in _commit_log(spark, root).distinct().orderBy("version").collect()]
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """Newest committed version folder under ``root``, or None."""
-    versions = committed_versions(spark, root)
-    return versions[-1] if versions else None
+    version = _commit_log(spark, root).agg(F.max("version")).first()[0]
+    return None if version is None else f"{root.rstrip('/')}/v={version}"
