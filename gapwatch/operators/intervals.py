@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapwatch.functions.times import to_ntz
+from gapwatch.functions.times import micros, micros_between, to_ntz
 from gapwatch.operators.sweep import DEFAULT_BUCKET_MICROS, label_runs, ordered_scan, runs, time_bucket
 
 KEY = ("collection_id",)
@@ -136,3 +136,30 @@ def row_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], buck
     """1-based position of each row within its key in ``order``, without a per-key window."""
     scanned = ordered_scan(df, keys, order, bucket, running=[("_before", "count", F.lit(1))])
     return scanned.withColumn(name, (F.col("_before") + 1).cast("int")).drop("_before")
+
+
+def time_inside(spans: DataFrame, intervals: DataFrame, keys: Sequence[str] = KEY, name: str = "micros_inside",
+                bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
+    """Distinct ``spans`` with the microseconds that ``intervals`` of the key cover inside each.
+
+    One ordered scan gives the covered time before any instant, and a span takes the difference
+    of its two ends, so no span meets an interval as a pair.
+    """
+    keys = list(keys)
+    merged = merge_intervals(intervals, keys, bucket_micros)
+    span = F.struct(*spans.columns).alias("_span")
+    no_span = F.lit(None).cast(spans.select(span).schema["_span"].dataType).alias("_span")
+    zero = F.lit(0).cast("long")
+    point = lambda ts, side, done, opened, step: F.struct(
+        F.col(ts).alias("ts"), F.lit(side).alias("side"), done.alias("done"), opened.alias("opened"), F.lit(step).alias("step"))
+    asked = spans.select(*keys, span, F.explode(F.array(
+        point("start_ts", -1, zero, F.lit(None).cast("long"), 0), point("end_ts", 1, zero, F.lit(None).cast("long"), 0))).alias("_p"))
+    marks = merged.select(*keys, no_span, F.explode(F.array(
+        point("start_ts", 0, zero, micros("start_ts"), 1),
+        point("end_ts", 0, micros_between("start_ts", "end_ts"), F.lit(None).cast("long"), -1))).alias("_p"))
+    points = asked.unionByName(marks).select(*keys, "_span", "_p.*").withColumn("_asks", F.abs("side"))
+    scanned = ordered_scan(points, keys, ["ts", "_asks"], time_bucket("ts", bucket_micros), running=[
+        ("_done", "sum", F.col("done")), ("_since", "max", F.col("opened")), ("_open", "sum", F.col("step"))])
+    before = F.col("_done") + F.when(F.col("_open") > 0, micros("ts") - F.col("_since")).otherwise(0)
+    return scanned.filter("side <> 0").groupBy("_span").agg((F.sum(F.col("side") * before) / F.count_if(F.col("side") == 1)).cast(
+        "long").alias(name)).select("_span.*", name)

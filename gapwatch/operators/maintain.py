@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gapwatch.constants import MICROS_PER_DAY
 from gapwatch.functions.times import from_micros, micros, micros_between
 from gapwatch.operators.intervals import KEY, endpoints, merge_intervals, subtract_intervals, union_intervals
-from gapwatch.operators.overlap import overlap_join
+from gapwatch.operators.overlap import overlap_join, overlap_semi
 from gapwatch.operators.sweep import ordered_scan, runs, time_bucket
 from gapwatch.session import small_side, stage
 
@@ -81,11 +81,9 @@ def affected_gaps(gaps: DataFrame, events: DataFrame) -> DataFrame:
     """Stored gaps a batch touches, once per operation: ``'ingest'`` when an ingest interval
     overlaps the gap, ``'delete'`` when a delete interval overlaps or touches it."""
     g = gaps.select("gap_id", *_INTERVAL)
-    e = events.select("collection_id", "op", F.col("start_ts").alias("_es"), F.col("end_ts").alias("_ee")).distinct()
-    pairs = overlap_join(g, e, KEY, ("start_ts", "end_ts"), ("_es", "_ee"), touching=True)
-    strict = (F.col("_es") < F.col("end_ts")) & (F.col("start_ts") < F.col("_ee"))
-    keep = (F.col("op") == "delete") | strict
-    return pairs.filter(keep).select("gap_id", "op", *_INTERVAL).distinct()
+    hit = lambda op: overlap_semi(g, events.filter(F.col("op") == op), KEY, ["gap_id"], touching=op == "delete").select(
+        "gap_id", F.lit(op).alias("op"), *_INTERVAL)
+    return hit("ingest").unionByName(hit("delete")).distinct()
 
 
 def event_winners(events: DataFrame) -> DataFrame:

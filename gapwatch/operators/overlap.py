@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapwatch.functions.times import micros
+from gapwatch.operators.sweep import ordered_scan, time_bucket
 from gapwatch.session import stage
 
 BASE_SHIFT = 26  # level-0 bins are 2^26 µs (about 67 s) wide
@@ -127,12 +128,28 @@ def overlap_semi(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id
                  touching: bool = False, anti: bool = False) -> DataFrame:
     """Rows of ``left`` that some ``right`` row of the key overlaps (``anti``: that none does).
 
-    ``left_id`` must identify a left row (together with ``keys``).
+    ``left_id`` must identify a left row (together with ``keys``).  No pairs are built: one
+    ordered scan counts the right intervals that start before a left one ends, and those that
+    end by its start.  If the first number is larger, one of them overlaps it.
     """
     keys = list(keys)
     ids = [c for c in left_id if c not in keys]
-    rs, re = right_bounds
-    r = right.select(*keys, F.col(rs).alias("_rs"), F.col(re).alias("_re"))
-    l_ = left.select(*keys, *ids, *[c for c in left_bounds if c not in ids])
-    hits = overlap_join(l_, r, keys, left_bounds, ("_rs", "_re"), touching).select(*keys, *ids).distinct()
-    return left.join(hits, [*keys, *ids], "left_anti" if anti else "left_semi")
+    (ls, le), (rs, re) = left_bounds, right_bounds
+    valid = (lambda s, e: F.col(s) <= F.col(e)) if touching else (lambda s, e: F.col(s) < F.col(e))
+    # Touching intervals overlap if starts at a left end, and ends at a left start, count.
+    start_rank, end_rank = (0, 2) if touching else (2, 0)
+    point = lambda ts, rank, step, side: F.struct(
+        F.col(ts).alias("ts"), F.lit(rank).alias("rank"), F.lit(step).alias("step"), F.lit(side).alias("side"))
+    asked = left.filter(valid(ls, le)).select(
+        *keys, F.struct(*[F.col(c) for c in ids]).alias("_id") if ids else F.struct(ls, le).alias("_id"),
+        F.explode(F.array(point(ls, 1, 0, -1), point(le, 1, 0, 1))).alias("_p"))
+    marks = right.filter(valid(rs, re)).select(
+        *keys, F.lit(None).cast(asked.schema["_id"].dataType).alias("_id"),
+        F.explode(F.array(point(rs, start_rank, 1, 0), point(re, end_rank, -1, 0))).alias("_p"))
+    points = asked.unionByName(marks).select(*keys, "_id", "_p.*")
+    scanned = ordered_scan(points, keys, ["ts", "rank"], time_bucket("ts"), running=[
+        ("_starts", "sum", F.when(F.col("step") == 1, 1).otherwise(0)), ("_ends", "sum", F.when(F.col("step") == -1, 1).otherwise(0))])
+    more = F.when(F.col("side") == 1, F.col("_starts")).otherwise(-F.col("_ends"))
+    hits = scanned.filter("side <> 0").groupBy(*keys, "_id").agg(F.sum(more).alias("_n")).filter("_n > 0")
+    named = ids or [ls, le]
+    return left.join(hits.select(*keys, *[F.col(f"_id.{c}").alias(c) for c in named]), [*keys, *named], "left_anti" if anti else "left_semi")

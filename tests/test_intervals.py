@@ -85,9 +85,10 @@ def test_overlap_join_matches_all_pairs(spark):
             if k == k2 and ((s <= re_ and rs <= e) if touching else (s < re_ and rs < e))
         )
         assert got == want, touching
-    semi = overlap_semi(ldf, _df(spark, right), ["collection_id"], ["lid"]).count()
-    anti = overlap_semi(ldf, _df(spark, right), ["collection_id"], ["lid"], anti=True).count()
-    assert semi + anti == len(left)
+        hits = overlap_semi(ldf, _df(spark, right), ["collection_id"], ["lid"], touching=touching)
+        rest = overlap_semi(ldf, _df(spark, right), ["collection_id"], ["lid"], touching=touching, anti=True)
+        assert sorted({(k, s, e) for k, s, e, *_ in want}) == sorted({(r.collection_id, r.start_ts, r.end_ts) for r in hits.collect()})
+        assert hits.count() + rest.count() == len(left)
 
 
 def test_find_overlaps_matches_self_join(spark):
