@@ -3,7 +3,8 @@
 The rarest way to compare texts is word by word.  Instead, every run of ``k`` words gets a
 hash, and of each ``w`` neighbouring hashes only the smallest is kept.  Two texts that share
 ``k + w - 1`` words in a row share such a window and so keep the same hash.  Documents and
-benchmark items that share one are then compared word by word around it.
+benchmark items that share one are then compared word by word around it.  Items too short for
+that are looked up whole, by their number of words.
 """
 
 from __future__ import annotations
@@ -47,6 +48,11 @@ def with_fingerprints(rows: DataFrame, length: int) -> DataFrame:
     return _widen(kept, "kept", length - length // 2, lambda a, b: F.least(a, b)).withColumn("kept", F.array_distinct("kept"))
 
 
+def whole_runs(rows: DataFrame, length: int) -> DataFrame:
+    """Add ``runs``: every run of ``length`` words as one text, the same for the same words only."""
+    return _widen(rows.withColumn("runs", F.col("words")), "runs", length, lambda a, b: F.concat_ws(" ", a, b))
+
+
 def copied_runs(words: Column, start: Column, item_words: Column, least: Column) -> Column:
     """Spans (first word, word after the last) in which a document equals an item laid at ``start``."""
     skipped = F.greatest(-start, F.lit(0))
@@ -78,10 +84,8 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, doc_i
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     items = (items.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("item_id"), words_of(F.col(text)).alias("words"))
              .where(F.size("words") > 0).withColumn("item", F.xxhash64("item_id", "words")))
-    sizes = items.agg(F.min(F.when(F.size("words") < window, F.size("words"))).alias("short"),
-                      F.max(F.size("words")).alias("longest")).first()
-    # Shorter items need fingerprints that shorter passages are sure to share.
-    lengths = [n for n, there in ((window, (sizes["longest"] or 0) >= window), (sizes["short"], sizes["short"])) if there]
+    # Each length below the window is looked up by itself, so a short item adds no work for longer ones.
+    lengths = sorted(r[0] for r in items.select(F.least(F.size("words"), F.lit(window))).distinct().collect())
     split = docs.withColumn("words", words_of(F.col("text"))).drop("text")
     counted = split.select("doc_id", F.size("words").cast("long").alias("n_words"), "words")
     empty = F.lit(0).cast("long").alias("n_hit"), F.array().cast("array<string>").alias("items")
@@ -91,8 +95,10 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, doc_i
     folder = fresh_dir(spark, "passages")
     prints = {}
     for length in lengths:
-        own = items.where(F.size("words") >= window if length == window else F.size("words") < window)
-        kept = with_fingerprints(own, length).select(
+        if length < window:
+            prints[length] = whole_runs(items.where(F.size("words") == length), length).select("item_id", F.explode("runs").alias("hash"))
+            continue
+        kept = with_fingerprints(items.where(F.size("words") >= window), length).select(
             "item", F.posexplode("hashes").alias("at", "hash"), "kept").where(F.array_contains("kept", F.col("hash")))
         kept.select("item", "at", "hash").write.parquet(f"{folder}/items-{length}")
         prints[length] = spark.read.parquet(f"{folder}/items-{length}")
@@ -100,11 +106,15 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, doc_i
     # First pass, over all documents: which of them share a fingerprint with any item.
     found = counted
     for length in lengths:
-        found = with_fingerprints(found, length).withColumn(f"kept_{length}", F.col("kept")).drop("kept", "hashes")
+        if length < window:
+            found = whole_runs(found, length).withColumn(f"kept_{length}", F.transform(F.array_distinct("runs"), lambda r: F.xxhash64(r))).drop("runs")
+        else:
+            found = with_fingerprints(found, length).withColumn(f"kept_{length}", F.col("kept")).drop("kept", "hashes")
     tagged = lambda n: F.transform(f"kept_{n}", lambda h: F.struct(F.lit(n).alias("length"), h.alias("hash")))
     known = None
     for length in lengths:
-        own = prints[length].select(F.lit(length).alias("length"), "hash").distinct().withColumn("shared", F.lit(1))
+        key = F.xxhash64("hash").alias("hash") if length < window else F.col("hash")
+        own = prints[length].select(F.lit(length).alias("length"), key).distinct().withColumn("shared", F.lit(1))
         known = own if known is None else known.unionByName(own)
     rows = found.select("doc_id", "n_words", F.explode_outer(F.concat(*map(tagged, lengths))).alias("own"))
     (rows.select("doc_id", "n_words", "own.length", "own.hash").join(small_side(known), ["length", "hash"], "left")
@@ -115,14 +125,19 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, doc_i
     likely = split.join(small_side(all_docs.where("shared = 1").select("doc_id")), "doc_id", "left_semi")
     likely.write.parquet(f"{folder}/likely")
     likely = spark.read.parquet(f"{folder}/likely")
-    laid = None
+    spans = None
     for length in lengths:
-        own = (with_hashes(likely, length).select("doc_id", F.posexplode("hashes").alias("place", "hash"))
-               .join(small_side(prints[length]), "hash").select("doc_id", "item", (F.col("place") - F.col("at")).alias("start")))
-        laid = own if laid is None else laid.union(own)
-    starts = laid.distinct().join(small_side(items.select("item", "item_id", F.col("words").alias("item_words"))), "item")
-    runs = copied_runs(F.col("words"), F.col("start"), F.col("item_words"), F.least(F.size("item_words"), F.lit(window)))
-    spans = starts.join(likely, "doc_id").select("doc_id", "item_id", F.explode(runs).alias("span"))
+        if length < window:  # equal runs are whole copies, so nothing is left to compare
+            own = (whole_runs(likely, length).select("doc_id", F.posexplode("runs").alias("place", "hash"))
+                   .join(small_side(prints[length]), "hash")
+                   .select("doc_id", "item_id", F.struct(F.col("place").alias("first"), (F.col("place") + length).alias("end")).alias("span")))
+        else:
+            laid = (with_hashes(likely, length).select("doc_id", F.posexplode("hashes").alias("place", "hash"))
+                    .join(small_side(prints[length]), "hash").select("doc_id", "item", (F.col("place") - F.col("at")).alias("start")))
+            starts = laid.distinct().join(small_side(items.select("item", "item_id", F.col("words").alias("item_words"))), "item")
+            runs = copied_runs(F.col("words"), F.col("start"), F.col("item_words"), F.lit(window))
+            own = starts.join(likely, "doc_id").select("doc_id", "item_id", F.explode(runs).alias("span"))
+        spans = own if spans is None else spans.union(own)
     hit = spans.select("doc_id", "item_id", F.explode(F.sequence(F.col("span.first"), F.col("span.end") - 1)).alias("place"))
     by_doc = hit.groupBy("doc_id").agg(F.count_distinct("place").alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("items"))
     return all_docs.join(by_doc, "doc_id", "left").select(

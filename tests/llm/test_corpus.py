@@ -82,15 +82,18 @@ def test_components_of_a_long_path(spark):
 def test_contamination_matches_all_windows(spark):
     long, short = [passage(40), passage(13)], [passage(3)]
     items = [("a", " ".join(long[0])), ("b", " ".join(long[1])), ("c", "; ".join(short[0])), ("d", None), ("e", " .,"), ("f", " ".join(long[1]))]
-    texts = [passage(30) + long[0][5:25] + passage(9), long[0][:12] + passage(5), long[1], passage(4) + short[0] * 3, long[0][3:20] * 2, []]
+    single, twelve = ["w7"], passage(12)
+    items += [("g", "W7"), ("h", " ".join(twelve)), ("i", " ".join(short[0]))]
+    texts = [passage(30) + long[0][5:25] + passage(9), long[0][:12] + passage(5), long[1], passage(4) + short[0] * 3, long[0][3:20] * 2, [],
+             single * 5 + twelve + twelve[:11], ["w7x", "xw7"]]
     docs = [(i, ", ".join(t).upper()) for i, t in enumerate(texts)] + [(9, None)]
     windows: dict[tuple, set] = {}
-    for name, words in zip("abcf", [*long, *short, long[1]]):
+    for name, words in zip("abcfghi", [*long, *short, long[1], single, twelve, short[0]]):
         size = min(13, len(words))
         for k in range(len(words) - size + 1):
             windows.setdefault(tuple(words[k:k + size]), set()).add(name)
     want = []
-    for (i, _), words in zip(docs, [*texts, []]):
+    for (i, _), words in zip(docs, [*texts, []], strict=True):
         hit, found = set(), set()
         for window, names in windows.items():
             for k in range(len(words) - len(window) + 1):
@@ -132,6 +135,9 @@ def test_shards_are_even_and_gapless(spark):
     assert sum(load) == sum(len((r[1] or "").encode()) + 8 for r in rows) and max(load) - min(load) < 1000
     for k in range(5):
         assert sorted(r.slot for r in got if r.shard == k) == list(range(sum(r.shard == k for r in got)))
+    empty = records.where("doc_id < 0")
+    nothing = sharding.save_map(spark, sharding.slot_sizes(empty), 5, f"{folder}/none")
+    assert sharding.write_shards(empty, nothing, f"{folder}/empty").count() == 0
     # A sixth shard takes slots over; few others move.
     before = {r.virtual_slot: r.shard for r in first.collect()}
     after = {r.virtual_slot: r.shard for r in sharding.save_map(spark, sizes, 6, f"{folder}/map", version=2).collect()}
@@ -208,11 +214,11 @@ def test_languages_are_told_apart(spark):
     syllables = {"en": "th ing wh tion ly", "de": "sch ung ch keit pf", "fr": "eau ou eux ai é", "es": "ción rr ez ñ ll"}
     text = lambda lang, n: " ".join("".join(RANDOM.choices(syllables[lang].split() + ["an", "er", "i"], k=3)) for _ in range(n))
     rows = [(i, text(lang, 5 + i % 40), lang) for i, lang in enumerate([*syllables] * 60)]
-    rows += [(900, None, "en"), (901, "12 %", "fr"), (902, text("de", 30), None), (903, "", None)]
+    rows += [(900, None, "en"), (901, "12 %", "fr"), (902, text("de", 30), None), (903, "", None), (904, "½ 12² Ⅷ", None)]
     got = language.with_language(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
     tested = [r for r in got if r.held_out and r.doc_id < 900]
     assert len(tested) > 20 and sum(r.lang == r.lang_pred for r in tested) > 0.95 * len(tested)
-    assert {r.doc_id: r.lang_pred for r in got if r.doc_id >= 900} == {900: "und", 901: "und", 902: "de", 903: "und"}
+    assert {r.doc_id: r.lang_pred for r in got if r.doc_id >= 900} == {900: "und", 901: "und", 902: "de", 903: "und", 904: "und"}
     assert all(0 <= r.score <= 1 for r in got)
 
 

@@ -121,3 +121,13 @@ def _archive(spark, docs, path):
     folder = fresh_dir(spark, f"archive-{uuid.uuid4().hex}")
     token_archive.write_archive(docs, folder, path, end_id=1)
     return sorted(tuple(r) for r in token_archive.read_digests(spark, folder).collect())
+
+
+def test_texts_without_spaces_leave_little_behind(path, monkeypatch):
+    """Long pieces are encoded but not kept, so a worker's memory stays bounded."""
+    monkeypatch.setattr(pieces, "BATCH_BYTES", 1000)
+    table = pieces.PieceTable(pieces.LibraryEncoder(path))
+    texts = ["".join(chr(0x4E00 + (i * j) % 3000) for j in range(400)) for i in range(1, 200)]
+    wanted = [len(e.ids) for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert table.lengths(texts).tolist() == wanted and len(table.ids) == 1 << 20
+    assert table.n_ids == 0 and table.n_codes == 1 and len(table.known) == 1
