@@ -15,8 +15,8 @@ so an interval covers at most two or three bins of its own level), and the join
 
 Projection only targets levels that the other side really uses for that key, so a
 short interval is replicated a handful of times at most, and work per bin follows the
-output size.  Skewed bins that remain (one long gap overlapping very many reasons) are
-split by adaptive query execution's skew-join handling.
+output size.  Bins where very many short intervals lie under a few long ones are dealt over
+several tasks, each with all of the long ones.
 """
 
 from __future__ import annotations
@@ -28,10 +28,11 @@ from pyspark.sql import functions as F
 
 from gapwatch.functions.times import micros
 from gapwatch.operators.sweep import ordered_scan, time_bucket
-from gapwatch.session import stage
+from gapwatch.session import small_side, stage
 
 BASE_SHIFT = 26  # level-0 bins are 2^26 µs (about 67 s) wide
 MAX_LEVEL = 36   # 2^62 µs bins hold any timestamp range
+BIN_ROWS = 100_000  # short intervals of one bin that a task takes
 
 
 def _prepare(df: DataFrame, keys: list[str], start: str, end: str, other: DataFrame,
@@ -72,6 +73,18 @@ def _projected(d: DataFrame, keys: list[str], levels: DataFrame, tag: str) -> Da
     return p.withColumn("_bin", F.explode(_bins(f"_f{tag}", f"_l{tag}", "_lev")))
 
 
+def _meet(long: DataFrame, short: DataFrame, on: list[str]) -> DataFrame:
+    """Join long intervals with the equally long or shorter ones of their bins."""
+    full = stage(short.groupBy(*on).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > BIN_ROWS).select(
+        *on, F.ceil(F.col("_n") / BIN_ROWS).cast("int").alias("_slices")))
+    if full.isEmpty():
+        return long.join(short, on)
+    full, slices = small_side(full), F.coalesce("_slices", F.lit(1))
+    long = long.join(full, on, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1))).drop("_slices")
+    short = short.join(full, on, "left").withColumn("_slice", F.pmod(F.xxhash64(*short.columns), slices).cast("int")).drop("_slices")
+    return long.join(short, [*on, "_slice"])
+
+
 def overlap_join(
     left: DataFrame,
     right: DataFrame,
@@ -116,9 +129,9 @@ def overlap_join(
     rsel = [*on, *rcols, "_fR"]
     lsel = [*on, *lcols, "_fL"]
     # Longer (or equal) member on the left: left natives meet right natives and projections.
-    j1 = ln.select(*lsel).join(rn.select(*rsel).unionByName(rproj.select(*rsel)), on).filter(cond & (F.col("_bin") == meet))
+    j1 = _meet(ln.select(*lsel), rn.select(*rsel).unionByName(rproj.select(*rsel)), on).filter(cond & (F.col("_bin") == meet))
     # Strictly longer member on the right: left projections meet right natives.
-    j2 = lproj.select(*lsel).join(rn.select(*rsel), on).filter(cond & (F.col("_bin") == meet))
+    j2 = _meet(rn.select(*rsel), lproj.select(*lsel), on).filter(cond & (F.col("_bin") == meet))
     return j1.unionByName(j2).select(*keys, *lcols, *rcols)
 
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from gapwatch.operators import intervals as iv
+from gapwatch.operators import overlap
 from gapwatch.operators.overlap import overlap_join, overlap_semi
 from helpers import canonical, cells, rows_by_key, t
 
@@ -66,7 +68,9 @@ def test_small_buckets_give_same_answer(spark):
     assert a == b
 
 
-def test_overlap_join_matches_all_pairs(spark):
+@pytest.mark.parametrize("bin_rows", [100_000, 2])
+def test_overlap_join_matches_all_pairs(spark, monkeypatch, bin_rows):
+    monkeypatch.setattr(overlap, "BIN_ROWS", bin_rows)  # small bins are dealt over several tasks
     left, right = _random_sets(4), _random_sets(5)
     # One very long interval per side, as an open-ended gap would be.
     left.append(("c0", 10, 9_000_000_000))
