@@ -19,8 +19,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 #: Bytes of text (UTF-8) that are split and looked up at a time.
 BATCH_BYTES = 1 << 19
-#: Pieces and ids that a worker keeps before it starts anew, and the longest piece that it keeps, in characters.
-KEPT_PIECES, KEPT_IDS, KEPT_CHARS = 250_000, 4_000_000, 64
+#: Pieces and ids that a worker keeps before it forgets some, and the longest piece that it keeps, in characters.
+KEPT_PIECES, KEPT_IDS, KEPT_CHARS = 600_000, 4_000_000, 64
 
 _RUN_OF_MARKS = re.compile(r"[.,](?=[ \n])(?<=[^\w\s].|_.)")
 _PLAIN_STEPS = ["NFC", "Replace", "Lowercase"]
@@ -166,22 +166,25 @@ class PieceTable:
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self.encode = encode
-        self.clear()
-
-    def clear(self) -> None:
         self.known: dict[str, int] = {"": 0}
         self.ids = np.zeros(1 << 20, np.uint32)
         self.starts = np.zeros(1 << 19, np.int64)
         self.counts = np.zeros(1 << 19, np.int64)
         self.n_ids, self.n_codes = 0, 1
 
+    def forget(self) -> None:
+        """Keep only the pieces that were seen first: a corpus's common words are among them."""
+        kept = min(KEPT_PIECES // 2, int(np.searchsorted(self.starts[:self.n_codes], KEPT_IDS // 2)))
+        self.known = {piece: code for piece, code in self.known.items() if code < kept}
+        self.n_ids, self.n_codes = int(self.starts[kept]), kept
+
     def look_up(self, words: list[str]) -> np.ndarray:
         """A code for each piece, for ``starts`` and ``counts``, learning new pieces.
 
         Codes hold until the next call, which writes over the ids of pieces too long to keep.
         """
         if self.n_codes > KEPT_PIECES or self.n_ids > KEPT_IDS:
-            self.clear()
+            self.forget()
         new = sorted(set(words).difference(self.known), key=lambda piece: len(piece) > KEPT_CHARS)
         ids, counts = self.encode(new)
         first, end = self.n_codes, self.n_codes + len(new)
