@@ -22,6 +22,9 @@ from tokenizers import Tokenizer
 
 from gapwatch.llm.pieces import PieceTable, byte_letters, read_spec
 
+#: Pieces that a worker keeps.  Later stages of a pipeline run beside workers that still hold them.
+KEPT_PIECES = 250_000
+
 
 class MergeEncoder:
     """Ids of text pieces by the merges of a tokenizer file."""
@@ -96,7 +99,7 @@ class MergeEncoder:
 @functools.cache
 def merge_table(path: str) -> PieceTable:
     """This worker's table of pieces, filled by the merges of a tokenizer file."""
-    return PieceTable(MergeEncoder(path))
+    return PieceTable(MergeEncoder(path), KEPT_PIECES)
 
 
 @functools.cache

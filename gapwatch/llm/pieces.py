@@ -161,11 +161,11 @@ class PieceTable:
     """Token ids of the pieces seen so far; ``encode`` makes those of new ones.
 
     ``encode`` takes a list of pieces and returns all their ids, one piece after another,
-    and the number of ids of each.
+    and the number of ids of each.  ``kept`` pieces at most are kept (:data:`KEPT_PIECES`).
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], kept: int | None = None):
+        self.encode, self.kept = encode, kept
         self.known: dict[str, int] = {"": 0}
         self.ids = np.zeros(1 << 20, np.uint32)
         self.starts = np.zeros(1 << 19, np.int64)
@@ -174,7 +174,7 @@ class PieceTable:
 
     def forget(self) -> None:
         """Keep only the pieces that were seen first: a corpus's common words are among them."""
-        kept = min(KEPT_PIECES // 2, int(np.searchsorted(self.starts[:self.n_codes], KEPT_IDS // 2)))
+        kept = min((self.kept or KEPT_PIECES) // 2, int(np.searchsorted(self.starts[:self.n_codes], KEPT_IDS // 2)))
         self.known = {piece: code for piece, code in self.known.items() if code < kept}
         self.n_ids, self.n_codes = int(self.starts[kept]), kept
 
@@ -183,7 +183,7 @@ class PieceTable:
 
         Codes hold until the next call, which writes over the ids of pieces too long to keep.
         """
-        if self.n_codes > KEPT_PIECES or self.n_ids > KEPT_IDS:
+        if self.n_codes > (self.kept or KEPT_PIECES) or self.n_ids > KEPT_IDS:
             self.forget()
         new = sorted(set(words).difference(self.known), key=lambda piece: len(piece) > KEPT_CHARS)
         ids, counts = self.encode(new)
