@@ -75,8 +75,8 @@ def _projected(d: DataFrame, keys: list[str], levels: DataFrame, tag: str) -> Da
 
 def _meet(long: DataFrame, short: DataFrame, on: list[str]) -> DataFrame:
     """Join long intervals with the equally long or shorter ones of their bins."""
-    full = stage(short.groupBy(*on).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > BIN_ROWS).select(
-        *on, F.ceil(F.col("_n") / BIN_ROWS).cast("int").alias("_slices")))
+    full = short.groupBy(*on).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > BIN_ROWS).select(
+        *on, F.ceil(F.col("_n") / BIN_ROWS).cast("int").alias("_slices"))
     if full.isEmpty():
         return long.join(short, on)
     full, slices = small_side(full), F.coalesce("_slices", F.lit(1))
