@@ -185,7 +185,9 @@ class PieceTable:
         """
         if self.n_codes > (self.kept or KEPT_PIECES) or self.n_ids > KEPT_IDS:
             self.forget()
-        new = sorted(set(words).difference(self.known), key=lambda piece: len(piece) > KEPT_CHARS)
+        new = list(set(words).difference(self.known))
+        if long := [piece for piece in new if len(piece) > KEPT_CHARS]:
+            new = [piece for piece in new if len(piece) <= KEPT_CHARS] + long
         ids, counts = self.encode(new)
         first, end = self.n_codes, self.n_codes + len(new)
         self.ids = _room(self.ids, self.n_ids + len(ids))

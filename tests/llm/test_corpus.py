@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import gzip
 import hashlib
 import itertools
@@ -225,3 +226,12 @@ def test_languages_are_told_apart(spark):
 def test_without_languages_all_is_unknown(spark):
     rows = spark.createDataFrame([(1, "abc", None)], "doc_id long, text string, lang string")
     assert language.with_language(rows).first().lang_pred == "und"
+
+
+def test_archives_are_dated_in_utc(spark):
+    """The session's zone isn't UTC, the records' dates are."""
+    folder = fresh_dir(spark, "dates")
+    warc.export_pages(spark.createDataFrame([(1, "u", "h")], "page_id long, url string, html string"), folder)
+    line = next(r.value for r in spark.read.text(folder).collect() if r.value.startswith("WARC-Date"))
+    date = dt.datetime.strptime(line.strip(), "WARC-Date: %Y-%m-%dT%H:%M:%SZ")
+    assert abs(date - dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)) < dt.timedelta(minutes=10)
