@@ -61,9 +61,9 @@ def close_open_rows(rows: DataFrame, as_of, clear: tuple[str, ...] = ("reason",)
     here = F.col("start_ts") == F.col("_open.start_ts")
     here = here & (F.col("end_ts") == F.col("_open.end_ts")) if last_row else here
     hit = F.coalesce(here & is_open_end("end_ts"), F.lit(False))
-    d = d.withColumn("end_ts", F.when(hit, to_ntz(as_of)).otherwise(F.col("end_ts")))
-    for c in clear:
-        d = d.withColumn(c, F.when(hit, F.lit(None).cast(rows.schema[c].dataType)).otherwise(F.col(c)))
+    changed = {c: F.when(hit, F.lit(None).cast(rows.schema[c].dataType)).otherwise(F.col(c)) for c in clear}
+    changed["end_ts"] = F.when(hit, to_ntz(as_of)).otherwise(F.col("end_ts"))
+    d = d.withColumns(changed)  # all at once: what is hit depends on the ends as they were
     return d.drop("_open").distinct()
 
 

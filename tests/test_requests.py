@@ -9,9 +9,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from gapwatch.operators.query import close_open_rows
 from gapwatch.plans import analytics, events, reads
 from gapwatch.schemas import COLLECTIONS, REASON_REQUESTS, REASONS, TABLES
 from gapwatch.session import read_table
+from gapwatch.sources.requests import list_items
 
 
 def _body(*items):
@@ -92,3 +94,25 @@ def test_approx_distinct_granules_bound(spark, tables_dir):
 
 def test_schemas_cover_every_table():
     assert set(TABLES) >= {"collections", "gaps", "reasons", "granule_messages", "granule_pages"}
+
+
+def test_lists_with_short_lines(spark):
+    lines = ["name,version", "", "A", "B,1.0", "C,2,60", "D,3,x,y", "E,"]
+    table = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines, 1)], "file_name string, line_no int, line string")
+    kept, skipped = list_items(table)
+    assert sorted((r.short_name, r.version, r.tolerance, r.bad_tolerance) for r in kept.collect()) == [
+        ("B", "1.0", None, False), ("C", "2", 60, False), ("D", "3", None, True), ("E", "", None, False)]
+    assert sorted((r.line_no, r.reason) for r in skipped.collect()) == [(1, "header"), (2, "too_few_fields"), (3, "too_few_fields")]
+
+
+def test_only_the_last_row_closes(spark):
+    """An open row that another one follows stays open in the main read."""
+    rows = spark.createDataFrame(
+        [("a", "2020-01-01", "9999-12-31 23:59:59", "r"), ("a", "2021-01-01", "2021-02-01", "r"),
+         ("b", "2020-01-01", "2020-02-01", "r"), ("b", "2021-01-01", "9999-12-31 23:59:59", "r")],
+        "collection_id string, start_ts string, end_ts string, reason string").withColumns(
+        {c: F.col(c).cast("timestamp_ntz") for c in ("start_ts", "end_ts")})
+    ends = lambda last_row: {(r.collection_id, r.start_ts.year): (r.end_ts.year, r.reason)
+                             for r in close_open_rows(rows, "2027-01-01", last_row=last_row).collect()}
+    assert ends(True) == {("a", 2020): (9999, "r"), ("a", 2021): (2021, "r"), ("b", 2020): (2020, "r"), ("b", 2021): (2027, None)}
+    assert ends(False)["a", 2020] == (2027, None)
