@@ -8,7 +8,9 @@ gives the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapwatch.constants import MICROS_PER_DAY
@@ -86,21 +88,21 @@ def affected_gaps(gaps: DataFrame, events: DataFrame) -> DataFrame:
     return hit("ingest").unionByName(hit("delete")).distinct()
 
 
-def event_winners(events: DataFrame) -> DataFrame:
-    """Per instant, the event with the largest ``seq`` covering it.
+def latest_covering(rows: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Per instant, the largest of each value among the intervals that cover it.
 
-    Segments between cut points are numbered.  An event covers a range of numbers, which
+    Segments between cut points are numbered.  An interval covers a range of numbers, which
     splits into at most two aligned blocks of each power of two; a segment looks up the
-    latest event of the one block of each size that holds it.  So n events that all overlap
-    make n log n rows, not n squared.
+    largest values of the one block of each size that holds it.  So n intervals that all
+    overlap make n log n rows, not n squared.
 
-    ``events`` has ``collection_id, seq, op, start_ts, end_ts`` and is read several times,
-    so pass a materialized table.  Returns disjoint pieces
-    ``collection_id, start_ts, end_ts, seq, op`` of constant winner; the pieces can be fed
-    back with new events, since "largest seq wins" composes.
+    ``rows`` has ``collection_id, start_ts, end_ts`` and what ``values`` need, and is read
+    several times, so pass a materialized table.  Returns disjoint pieces of covered time
+    with the values.
     """
-    latest = F.max(F.struct("seq", "op")).alias("_w")
-    ev = events.filter(F.col("start_ts") < F.col("end_ts")).groupBy(*_INTERVAL).agg(latest)
+    largest = [F.max(name).alias(name) for name in values]
+    ev = rows.filter(F.col("start_ts") < F.col("end_ts")).groupBy(*_INTERVAL).agg(
+        *[F.max(value).alias(name) for name, value in values.items()])
     points = endpoints(ev, KEY, "d").groupBy("collection_id", "ts").agg(F.sum("d").alias("d"))
     numbers = stage(ordered_scan(points, KEY, ["ts"], time_bucket("ts"),
                                  running=[("_before", "sum", F.col("d")), ("_n", "count", F.lit(1))],
@@ -112,13 +114,24 @@ def event_winners(events: DataFrame) -> DataFrame:
     first = F.expr("shiftright(_i + shiftleft(1L, _level) - 1, _level)")
     end = F.expr("shiftright(_j, _level)")
     inside = F.array(F.when(first % 2 == 1, first), F.when(end % 2 == 1, end - 1))
-    blocks = (ranges.select("collection_id", "_i", "_j", "_w", every).filter(first < end)
-              .select("collection_id", "_level", F.explode(F.array_compact(inside)).alias("_block"), "_w")
-              .groupBy("collection_id", "_level", "_block").agg(F.max("_w").alias("_w")))
+    blocks = (ranges.select("collection_id", "_i", "_j", *values, every).filter(first < end)
+              .select("collection_id", "_level", F.explode(F.array_compact(inside)).alias("_block"), *values)
+              .groupBy("collection_id", "_level", "_block").agg(*largest))
     covered = ((F.col("_before") + F.col("d")) > 0) & F.col("_next").isNotNull()
     segments = numbers.filter(covered).select("collection_id", F.col("ts").alias("start_ts"), F.col("_next").alias("end_ts"), "_n", every)
     held = segments.withColumn("_block", F.expr("shiftright(_n, _level)")).join(blocks, ["collection_id", "_level", "_block"])
-    return stage(held.groupBy(*_INTERVAL).agg(F.max("_w").alias("_w")).select(
+    return held.groupBy(*_INTERVAL).agg(*largest)
+
+
+def event_winners(events: DataFrame) -> DataFrame:
+    """Per instant, the event with the largest ``seq`` covering it.
+
+    ``events`` has ``collection_id, seq, op, start_ts, end_ts`` and is read several times,
+    so pass a materialized table.  Returns disjoint pieces
+    ``collection_id, start_ts, end_ts, seq, op`` of constant winner; the pieces can be fed
+    back with new events, since "largest seq wins" composes.
+    """
+    return stage(latest_covering(events, {"_w": F.struct("seq", "op")}).select(
         *_INTERVAL, F.col("_w.seq").alias("seq"), F.col("_w.op").alias("op")))
 
 
@@ -184,3 +197,30 @@ def replay_events(gaps: DataFrame, events: DataFrame) -> DataFrame:
     the largest ``seq`` covering it decides (ingest covers, delete opens); elsewhere the
     stored gaps hold."""
     return apply_winners(gaps, event_winners(events))
+
+
+def missing_time_at(gaps: DataFrame, events: DataFrame, moments: list[dt.datetime]) -> DataFrame:
+    """Number and length of the gaps before each of a few moments, as known at that moment.
+
+    A moment's state is what :func:`replay_events` makes of the events with ``sent_at``
+    before it.  Events are read once for all moments: each piece of time carries the latest
+    event for every moment.  Columns ``collection_id, moment, gaps, gap_seconds``; collections
+    without gaps or events have no rows.
+    """
+    stored = gaps.select(*_INTERVAL, F.lit(True).alias("stored"))
+    rows = stage(events.select(*_INTERVAL, "seq", "op", "sent_at", F.lit(False).alias("stored")).unionByName(
+        stored, allowMissingColumns=True))
+    ends = [F.lit(m.isoformat()).cast("timestamp_ntz") for m in moments]
+    latest = {f"_w{i}": F.when(F.col("sent_at") < end, F.struct("seq", "op")) for i, end in enumerate(ends)}
+    missing = F.array(*[F.coalesce(F.col(f"{w}.op") == "delete", F.col("_stored")) for w in latest])
+    pieces = stage(latest_covering(rows, {"_stored": F.col("stored")} | latest).select(*_INTERVAL, missing.alias("missing")))
+    scan = ordered_scan(pieces, KEY, ["start_ts"], time_bucket("start_ts"),
+                        following=[("_start", F.col("start_ts")), ("_missing", F.col("missing"))])
+    found = []
+    for i, end in enumerate(ends):
+        counts = F.col("missing")[i] & (F.col("start_ts") < end)
+        goes_on = F.col("_missing")[i] & (F.col("_start") == F.col("end_ts")) & (F.col("_start") < end)
+        length = F.sum(F.when(counts, micros_between("start_ts", F.least("end_ts", end))))
+        found.append(F.struct(end.alias("moment"), F.count_if(counts & ~F.coalesce(goes_on, F.lit(False))).alias("gaps"),
+                              (F.coalesce(length, F.lit(0)) / 1_000_000).alias("gap_seconds")))
+    return scan.groupBy("collection_id").agg(F.array(*found).alias("_found")).select("collection_id", F.inline("_found"))

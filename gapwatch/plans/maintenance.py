@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import uuid
 
@@ -13,7 +14,7 @@ from gapwatch.operators.intervals import difference_sides, subtract_intervals
 from gapwatch.operators.registry import seed_gaps, split_extents
 from gapwatch.plans.common import REPORT_AS_OF, applicable_events, classified_events, registered
 from gapwatch.sources.notifications import classify_events, decode_notifications, route_events, valid_events
-from gapwatch.functions.times import micros_between, seconds_between
+from gapwatch.functions.times import seconds_between
 from gapwatch.schemas import GAPS
 from gapwatch.session import fresh_dir, read_table, small_side, stage
 from gapwatch.sources.catalog import (
@@ -256,30 +257,19 @@ def monthly_gap_trend(spark: SparkSession, tables_dir: str, year: int = 2026) ->
     """Each collection's missing time at the end of every month, as known by then.
 
     A month's state is the stored gaps after replaying the notifications sent before its
-    end; only time before that end counts.  All months are replayed at once, each as a set
-    of collections of its own, so no month waits for another.  Columns ``collection_id,
-    month, gaps, gap_seconds``, also for collections without gaps.
+    end; only time before that end counts.  Columns ``collection_id, month, gaps,
+    gap_seconds``, also for collections without gaps.
     """
-    months = F.explode(F.sequence(F.lit(1), F.lit(12))).alias("_month")
-    month_end = F.add_months(F.make_date(F.lit(year), F.lit(1), F.lit(1)), F.col("_month")).cast("timestamp_ntz")
-
-    def cut(d: DataFrame) -> DataFrame:
-        """Intervals up to the month's end, keyed by month and collection."""
-        return d.withColumn("end_ts", F.least("end_ts", month_end)).filter(F.col("start_ts") < F.col("end_ts")).withColumn(
-            "collection_id", F.concat_ws("|", "_month", "collection_id"))
-
     routed = route_events(decode_notifications(read_table(spark, tables_dir, "granule_messages"), dedupe=False), dedupe=False)
     valid = classify_events(routed, registered(spark, tables_dir)).filter(F.col("error").isNull())
     sent = valid.groupBy("collection_id", F.col("sequence_number").alias("seq"), "op", "start_ts",
                          F.col("norm_end").alias("end_ts")).agg(F.min("sent_at").alias("sent_at"))
-    known = cut(sent.select("*", months).filter(F.col("sent_at") < month_end))
-    events = stage(known.select("collection_id", "seq", "op", "start_ts", "end_ts"))
-    stored = cut(read_table(spark, tables_dir, "gaps").select(*_INTERVAL, months)).select(*_INTERVAL)
-    state = mt.replay_events(stored, events).groupBy("collection_id").agg(
-        F.count(F.lit(1)).alias("gaps"), (F.sum(micros_between("start_ts", "end_ts")) / 1_000_000).alias("gap_seconds"))
+    ends = [dt.datetime(year + month // 12, month % 12 + 1, 1) for month in range(1, 13)]
+    state = mt.missing_time_at(read_table(spark, tables_dir, "gaps"), sent, ends).withColumn(
+        "month", F.add_months("moment", -1))
+    first = F.make_date(F.lit(year), F.lit(1), F.lit(1))
+    months = F.explode(F.transform(F.sequence(F.lit(0), F.lit(11)), lambda n: F.add_months(first, n))).alias("month")
     every = read_table(spark, tables_dir, "collections").select("collection_id", months)
-    return (every.withColumn("_key", F.concat_ws("|", "_month", "collection_id"))
-            .join(state.withColumnRenamed("collection_id", "_key"), "_key", "left")
-            .select("collection_id", F.make_date(F.lit(year), F.col("_month"), F.lit(1)).alias("month"),
-                    F.coalesce("gaps", F.lit(0)).cast("long").alias("gaps"),
-                    F.coalesce("gap_seconds", F.lit(0.0)).alias("gap_seconds")))
+    return every.join(state, ["collection_id", "month"], "left").select(
+        "collection_id", "month", F.coalesce("gaps", F.lit(0)).cast("long").alias("gaps"),
+        F.coalesce("gap_seconds", F.lit(0.0)).alias("gap_seconds"))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 
+from helpers import canonical, cells, t
 from pyspark.sql import functions as F
 
-from gapwatch.operators.maintain import replay_events
+from gapwatch.operators.maintain import missing_time_at, replay_events
 from gapwatch.plans import maintenance, reads, reports
 from gapwatch.plans.common import registered
 from gapwatch.schemas import TABLES
@@ -77,3 +79,27 @@ def test_monthly_trend_equals_a_replay_of_each_month(spark, tables_dir):
                 want[r.collection_id][1] += (min(r.end_ts, end) - r.start_ts).total_seconds()
         got = {r.collection_id: [r.gaps, r.gap_seconds] for r in trend if r.month.month == month}
         assert {i: [n, round(s, 3)] for i, (n, s) in got.items()} == {i: [n, round(s, 3)] for i, (n, s) in want.items()}
+
+
+def test_missing_time_equals_one_replay_second_by_second(spark):
+    """Made-up gaps and events that often touch, repeat and cross the moments asked for."""
+    rng = random.Random(5)
+    span = lambda: sorted(rng.sample(range(60), 2))
+    gaps = [(c, *span()) for c in "AB" for _ in range(3)]
+    events = [(c, seq, rng.choice(["ingest", "delete"]), *span(), rng.randrange(60)) for seq, c in enumerate("AAABBBC" * 6)]
+    interval = "collection_id string, start_ts timestamp_ntz, end_ts timestamp_ntz"
+    found = missing_time_at(
+        spark.createDataFrame([(c, t(s), t(e)) for c, s, e in gaps], interval),
+        spark.createDataFrame([(c, t(s), t(e), n, op, t(sent)) for c, n, op, s, e, sent in events],
+                              interval + ", seq long, op string, sent_at timestamp_ntz"), [t(0), t(20), t(45), t(90)])
+    got = {(r.collection_id, r.moment): (r.gaps, r.gap_seconds) for r in found.collect()}
+    want = {}
+    for c in "ABC":
+        for end in (0, 20, 45, 90):
+            state = cells((s, e) for k, s, e in gaps if k == c)
+            for k, _, op, s, e, sent in events:
+                if k == c and sent < end:
+                    state = state | set(range(s, e)) if op == "delete" else state - set(range(s, e))
+            before = {x for x in state if x < end}
+            want[c, t(end)] = (len(canonical(before)), float(len(before)))
+    assert got == want
