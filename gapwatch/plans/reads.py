@@ -9,6 +9,7 @@ from gapwatch.constants import MAX_TEXT_LENGTH, MIN_REASON_MICROS
 from gapwatch.functions.ids import collection_id_from_parts
 from gapwatch.functions.times import micros_between
 from gapwatch.operators import query as q
+from gapwatch.operators.acceptance import accept_in_order
 from gapwatch.operators.intervals import KEY, filter_window, find_overlaps
 from gapwatch.operators.overlap import overlap_join, overlap_semi
 from gapwatch.operators.registry import tolerance_table, with_tolerance
@@ -156,44 +157,6 @@ def _static_rules(items: DataFrame, reasons: DataFrame, reg: DataFrame) -> DataF
                                                                                    ).drop("_r1", "_r2")
 
 
-def _accept_in_order(spark: SparkSession, items: DataFrame) -> DataFrame:
-    """Accept requests in arrival order: a request whose items are all statically valid
-    is accepted unless one of its items overlaps an item of an earlier *accepted* request.
-
-    Decided in rounds over the (small) conflict graph of requests: a request is decided
-    once every earlier conflicting request is; each round is one distributed join and
-    lineage is cut with ``checkpoint()`` in the shared checkpoint folder.
-    """
-    order = F.struct("received_at", "request_id")
-    req = items.groupBy("request_id", "received_at").agg(F.max(F.col("rule").isNotNull()).alias("_bad"))
-    good = items.join(req.filter(~F.col("_bad")).select("request_id"), "request_id", "left_semi")
-    a = good.select("request_id", "received_at", *KEY, "start_ts", "end_ts")
-    b = a.select(F.col("request_id").alias("_br"), F.col("received_at").alias("_bt"), *KEY,
-                 F.col("start_ts").alias("_bs"), F.col("end_ts").alias("_be"))
-    edges = overlap_join(a, b, KEY, ("start_ts", "end_ts"), ("_bs", "_be")).filter(
-        order > F.struct(F.col("_bt").alias("received_at"), F.col("_br").alias("request_id"))
-    ).select(F.col("request_id").alias("later"), F.col("_br").alias("earlier")).distinct().checkpoint()
-    status = req.select("request_id", F.when(F.col("_bad"), F.lit("R")).otherwise(F.lit("U")).alias("st"))
-    undecided = None
-    while True:
-        left = status.filter(F.col("st") == "U").count()
-        if left == 0:
-            break
-        if left == undecided:  # the earliest undecided request can always be decided
-            raise RuntimeError(f"{left} reason requests wait for each other")
-        undecided = left
-        e = edges.join(status.select(F.col("request_id").alias("earlier"), F.col("st").alias("est")), "earlier")
-        decision = e.groupBy("later").agg(
-            F.max(F.col("est") == "A").alias("_any_acc"), F.min(F.col("est") == "R").alias("_all_rej"))
-        status = status.join(decision.withColumnRenamed("later", "request_id"), "request_id", "left").select(
-            "request_id",
-            F.when(F.col("st") != "U", F.col("st"))
-            .when(F.coalesce(F.col("_any_acc"), F.lit(False)), F.lit("R"))
-            .when(F.coalesce(F.col("_all_rej"), F.lit(True)), F.lit("A"))
-            .otherwise(F.lit("U")).alias("st")).checkpoint()
-    return status.select("request_id", (F.col("st") == "A").alias("accepted"))
-
-
 def add_known_gaps(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append reasons from reason requests, refusing whole requests that break a rule.
 
@@ -218,7 +181,7 @@ def decided_reasons(spark: SparkSession, tables_dir: str, root: str) -> DataFram
     items, bad_bodies = reason_items(read_table(spark, tables_dir, "reason_requests"))
     reasons = read_table(spark, tables_dir, "reasons")
     ruled = _static_rules(items, reasons, registered(spark, tables_dir)).checkpoint()
-    decisions = _accept_in_order(spark, ruled)
+    decisions = accept_in_order(ruled)
     out = ruled.join(decisions, "request_id", "left").withColumn("accepted", F.coalesce("accepted", F.lit(False)))
     out = out.checkpoint()
     # An item that breaks no rule by itself is refused with its request, or because of one before it.
@@ -249,7 +212,7 @@ def refused_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = ruled.filter(F.col("rule") == "overlaps_stored").select("request_id", "item_index")
 
     shaped = ruled.filter(own.isNull()).select("request_id", "received_at", "item_index", *KEY, "start_ts", "end_ts")
-    accepted = _accept_in_order(spark, ruled).filter("accepted").select("request_id")
+    accepted = accept_in_order(ruled).filter("accepted").select("request_id")
     before = shaped.select("request_id", F.col("received_at").alias("_bt"), F.col("item_index").alias("_bi"), *KEY,
                            F.col("start_ts").alias("_bs"), F.col("end_ts").alias("_be"))
     bounds = ("start_ts", "end_ts"), ("_bs", "_be")

@@ -5,15 +5,18 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import random
 import tempfile
 
 from pyspark.sql import functions as F
 
+from gapwatch.operators.acceptance import accept_in_order
 from gapwatch.operators.query import close_open_rows
 from gapwatch.plans import analytics, events, reads
 from gapwatch.schemas import COLLECTIONS, REASON_REQUESTS, REASONS, TABLES
 from gapwatch.session import read_table
 from gapwatch.sources.requests import list_items
+from helpers import t
 
 
 def _body(*items):
@@ -116,3 +119,38 @@ def test_only_the_last_row_closes(spark):
                              for r in close_open_rows(rows, "2027-01-01", last_row=last_row).collect()}
     assert ends(True) == {("a", 2020): (9999, "r"), ("a", 2021): (2021, "r"), ("b", 2020): (2020, "r"), ("b", 2021): (2027, None)}
     assert ends(False)["a", 2020] == (2027, None)
+
+
+ITEMS = "request_id long, received_at timestamp_ntz, collection_id string, start_ts timestamp_ntz, end_ts timestamp_ntz, rule string"
+
+
+def test_requests_are_decided_alike_in_one_task_and_in_rounds(spark):
+    """Made-up requests of one to three items, against a plain loop."""
+    rng = random.Random(11)
+    rows = []
+    for request in range(60):
+        received = t(rng.randrange(20))
+        for _ in range(rng.randint(1, 3)):
+            start = rng.randrange(200)
+            rows.append((request, received, rng.choice("AB"), t(start), t(start + rng.randint(1, 12)),
+                         "bad_time" if rng.random() < 0.05 else None))
+    taken, want = [], {}
+    for request in sorted({r[0] for r in rows}, key=lambda i: (next(r[1] for r in rows if r[0] == i), i)):
+        own = [r for r in rows if r[0] == request]
+        want[request] = not any(r[5] or any(r[2] == c and r[3] < e and s < r[4] for c, s, e in taken) for r in own)
+        taken += [r[2:5] for r in own if want[request]]
+    items = spark.createDataFrame(rows, ITEMS)
+    for most in (0, 1000):
+        assert {r.request_id: r.accepted for r in accept_in_order(items, most).collect()} == want
+
+
+def test_a_long_chain_of_conflicts_takes_no_more_jobs(spark):
+    """Each request overlaps the one before it, so every other one is accepted."""
+    def jobs(n):
+        name = f"chain of {n}"
+        spark.sparkContext.setJobGroup(name, name)
+        items = spark.createDataFrame([(i, t(i), "A", t(2 * i), t(2 * i + 3), None) for i in range(n)], ITEMS)
+        assert sorted(r.request_id for r in accept_in_order(items).where("accepted").collect()) == list(range(0, n, 2))
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    assert jobs(1000) <= jobs(10) + 3  # adaptive plans may differ by a few
