@@ -8,6 +8,7 @@ tokenizers library.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
 import re
@@ -157,6 +158,14 @@ class LibraryEncoder:
         return np.concatenate(found)[spans(starts, counts)], counts
 
 
+class _Codes(dict):
+    """Codes of pieces in the order they came up; a new piece gets the next one when asked for."""
+
+    def __missing__(self, piece: str) -> int:
+        code = self[piece] = len(self)
+        return code
+
+
 class PieceTable:
     """Token ids of the pieces seen so far; ``encode`` makes those of new ones.
 
@@ -166,7 +175,7 @@ class PieceTable:
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], kept: int | None = None):
         self.encode, self.kept = encode, kept
-        self.known: dict[str, int] = {"": 0}
+        self.known = _Codes({"": 0})
         self.ids = np.zeros(1 << 20, np.uint32)
         self.starts = np.zeros(1 << 19, np.int64)
         self.counts = np.zeros(1 << 19, np.int64)
@@ -175,7 +184,7 @@ class PieceTable:
     def forget(self) -> None:
         """Keep only the pieces that were seen first: a corpus's common words are among them."""
         kept = min((self.kept or KEPT_PIECES) // 2, int(np.searchsorted(self.starts[:self.n_codes], KEPT_IDS // 2)))
-        self.known = {piece: code for piece, code in self.known.items() if code < kept}
+        self.known = _Codes((piece, code) for piece, code in self.known.items() if code < kept)
         self.n_ids, self.n_codes = int(self.starts[kept]), kept
 
     def look_up(self, words: list[str]) -> np.ndarray:
@@ -185,21 +194,27 @@ class PieceTable:
         """
         if self.n_codes > (self.kept or KEPT_PIECES) or self.n_ids > KEPT_IDS:
             self.forget()
-        new = list(set(words).difference(self.known))
-        if long := [piece for piece in new if len(piece) > KEPT_CHARS]:
-            new = [piece for piece in new if len(piece) <= KEPT_CHARS] + long
+        first = self.n_codes
+        codes = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        new = list(itertools.islice(reversed(self.known), len(self.known) - first))[::-1]
+        long = np.fromiter(map(len, new), np.int64, len(new)) > KEPT_CHARS
+        short = len(new) - int(long.sum())
+        if short < len(new):  # long ones come last and are not kept
+            order = np.argsort(long, kind="stable")
+            learned = codes >= first
+            codes[learned] = first + np.argsort(order)[codes[learned] - first]
+            for piece in new:
+                del self.known[piece]
+            new = [new[i] for i in order]
+            self.known.update(zip(new[:short], itertools.count(first)))
         ids, counts = self.encode(new)
-        first, end = self.n_codes, self.n_codes + len(new)
+        end = first + len(new)
         self.ids = _room(self.ids, self.n_ids + len(ids))
         self.starts, self.counts = _room(self.starts, end), _room(self.counts, end)
         self.ids[self.n_ids:self.n_ids + len(ids)] = ids
         self.starts[first:end] = self.n_ids + np.cumsum(counts) - counts
         self.counts[first:end] = counts
-        self.known.update(zip(new, range(first, end)))
-        codes = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        while new and len(new[-1]) > KEPT_CHARS:
-            del self.known[new.pop()]
-        self.n_ids, self.n_codes = self.n_ids + int(counts[:len(new)].sum()), first + len(new)
+        self.n_ids, self.n_codes = self.n_ids + int(counts[:short].sum()), len(self.known)
         return codes
 
     def _batches(self, texts: list[str], total: np.ndarray) -> Iterator[np.ndarray]:

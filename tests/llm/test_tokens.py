@@ -131,3 +131,15 @@ def test_texts_without_spaces_leave_little_behind(path, monkeypatch):
     wanted = [len(e.ids) for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
     assert table.lengths(texts).tolist() == wanted and len(table.ids) == 1 << 20
     assert table.n_ids == 0 and table.n_codes == 1 and len(table.known) == 1
+
+
+def test_pieces_between_long_ones_keep_their_tokens(path):
+    """Made-up words: long pieces come before, between and after short ones, and twice."""
+    library = Tokenizer.from_file(path)
+    table = pieces.PieceTable(pieces.LibraryEncoder(path))
+    for texts in (["q" * 80 + " harbour " + "zx" * 50 + " lighthouse quay " + "q" * 80], ["vessel harbour moorings"],
+                  ["quay lighthouse harbour vessel", "zx" * 50 + " moorings"]):
+        ids, counts = table.tokens(texts)
+        want = [library.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [len(w) for w in want] == counts.tolist()
+        assert [i for w in want for i in w] == ids.tolist()
