@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gapwatch.operators import maintain as mt
 from gapwatch.operators.intervals import difference_sides, subtract_intervals
 from gapwatch.operators.registry import seed_gaps, split_extents
-from gapwatch.plans.common import REPORT_AS_OF, applicable_events, classified_events, registered
+from gapwatch.plans.common import REPORT_AS_OF, applicable_events, classified_events, registered, routed_events
 from gapwatch.sources.notifications import classify_events, decode_notifications, route_events, valid_events
 from gapwatch.functions.times import seconds_between
 from gapwatch.schemas import GAPS
@@ -246,7 +246,8 @@ def stale_open_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
         registered(spark, tables_dir).select("collection_id"), "collection_id", "left_semi")
     last = gaps.groupBy("collection_id").agg(F.max_by(F.struct("start_ts", "end_ts"), F.col("start_ts")).alias("_g"))
     open_gap = last.filter(F.year("_g.end_ts") == 9999).select("collection_id", F.col("_g.start_ts").alias("open_gap_start"))
-    newest = applicable_events(spark, tables_dir).filter(F.col("op") == "ingest").groupBy("collection_id").agg(
+    events = valid_events(classify_events(routed_events(spark, tables_dir), registered(spark, tables_dir)))
+    newest = events.filter(F.col("op") == "ingest").groupBy("collection_id").agg(
         F.max("end_ts").alias("newest_ingest_end"))
     d = open_gap.join(newest, "collection_id").filter(F.col("newest_ingest_end") > F.col("open_gap_start"))
     return d.select("collection_id", "open_gap_start", "newest_ingest_end",

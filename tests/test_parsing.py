@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from gapwatch.plans.common import routed_events
+from gapwatch.plans.maintenance import stale_open_gaps
 from gapwatch.session import read_table
 from gapwatch.sources.catalog import collection_extents, page_entries
 
@@ -22,3 +23,9 @@ def _conditions(df) -> list[str]:
 def test_no_condition_parses_bodies_again(spark, tables_dir, rows):
     found = _conditions(rows(spark, tables_dir))
     assert found and not [line for line in found if "from_json" in line]
+
+
+def test_stale_gaps_read_notifications_in_one_go(spark, tables_dir):
+    """Events that only give a maximum aren't written to the checkpoint folder first."""
+    plan = stale_open_gaps(spark, tables_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" in plan and "LogicalRDD" not in plan
