@@ -48,13 +48,16 @@ def backfill_gaps(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     are ignored.  Skipped catalogue entries are counted per collection and cause in
     ``<out_dir>/skipped``.
     """
-    root = out_dir or fresh_dir(spark, "backfill")
     entries = stage(page_entries(read_table(spark, tables_dir, "granule_pages")))
+    return _backfill_from(spark, tables_dir, entries, out_dir or fresh_dir(spark, "backfill"))
+
+
+def _backfill_from(spark: SparkSession, tables_dir: str, entries: DataFrame, root: str) -> DataFrame:
     reg_ids = registered(spark, tables_dir).select("collection_id")
     granules = normalize_granules(flatten_entries(entries)).filter("valid").drop("valid").join(
         reg_ids, "collection_id", "left_semi")
     seeds = seed_gaps(read_table(spark, tables_dir, "collections"))
-    path = save_version(mt.backfill(seeds, granules), f"{root}/gaps")
+    path = save_version(mt.backfill(seeds, granules), f"{root}/gaps", folders=True)
     save_version(skipped_entries(entries), f"{root}/skipped", partition_col=None)
     return _read_intervals(spark, path)
 
@@ -210,20 +213,20 @@ def save_and_load_gap_tables(spark: SparkSession, tables_dir: str, out_dir: str
 def backfill_throughput_metrics(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Backfill progress and rate per registered collection.
 
-    Runs :func:`backfill_gaps` and reports, per collection, pages and entries read,
+    Does what :func:`backfill_gaps` does and reports, per collection, pages and entries read,
     granules applied, entries skipped, resulting gaps, and rates over the measured
     wall-clock time of the run: ``granules_per_second`` (entries read) and
     ``applied_per_second``.
     """
     t0 = time.perf_counter()
-    gaps = backfill_gaps(spark, tables_dir, out_dir)  # writes the gap table: the timed work
+    read = stage(page_entries(read_table(spark, tables_dir, "granule_pages")))
+    gaps = _backfill_from(spark, tables_dir, read, out_dir or fresh_dir(spark, "backfill"))  # writes the gap table
     elapsed = max(time.perf_counter() - t0, 1e-6)
     gc = gaps.groupBy("collection_id").agg(F.count(F.lit(1)).alias("gaps"))
     reg_ids = registered(spark, tables_dir).select("collection_id")
-    pages = read_table(spark, tables_dir, "granule_pages")
-    entries = page_entries(pages).join(reg_ids, "collection_id", "left_semi").groupBy("collection_id").agg(
+    entries = read.join(reg_ids, "collection_id", "left_semi").groupBy("collection_id").agg(
         F.count_distinct("short_name", "version", "page_num").alias("pages"), F.count(F.lit(1)).alias("entries_read"))
-    applied = catalog_granules(pages).join(reg_ids, "collection_id", "left_semi").groupBy("collection_id").agg(
+    applied = normalize_granules(flatten_entries(read)).filter("valid").join(reg_ids, "collection_id", "left_semi").groupBy("collection_id").agg(
         F.count(F.lit(1)).alias("granules_applied"))
     d = reg_ids.join(entries, "collection_id", "left").join(applied, "collection_id", "left").join(gc, "collection_id", "left")
     d = d.na.fill(0, ["pages", "entries_read", "granules_applied", "gaps"])
