@@ -12,11 +12,18 @@ from pyspark.sql import functions as F
 from gapwatch.operators import maintain as mt
 from gapwatch.operators.intervals import difference_sides, subtract_intervals
 from gapwatch.operators.registry import seed_gaps, split_extents
-from gapwatch.plans.common import REPORT_AS_OF, applicable_events, classified_events, registered, routed_events
+from gapwatch.plans.common import (
+    REPORT_AS_OF,
+    applicable_events,
+    classified_events,
+    registered,
+    repeated_events,
+    routed_events,
+)
 from gapwatch.sources.notifications import classify_events, decode_notifications, route_events, valid_events
 from gapwatch.functions.times import seconds_between
 from gapwatch.schemas import GAPS
-from gapwatch.session import fresh_dir, read_table, small_side, stage
+from gapwatch.session import fresh_dir, many_folders, read_table, small_side, stage
 from gapwatch.sources.catalog import (
     catalog_granules,
     flatten_entries,
@@ -32,7 +39,8 @@ _INTERVAL = ["collection_id", "start_ts", "end_ts"]
 
 
 def _read_intervals(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(INTERVAL_SCHEMA).parquet(path).select(*_INTERVAL)
+    with many_folders(spark):
+        return spark.read.schema(INTERVAL_SCHEMA).parquet(path).select(*_INTERVAL)
 
 
 def _registered_granules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,7 +167,7 @@ def affected_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_granule_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net effect of the whole mixed event log on the stored gaps: per instant the event
     with the largest sequence number covering it wins."""
-    return mt.replay_events(read_table(spark, tables_dir, "gaps"), applicable_events(spark, tables_dir))
+    return mt.replay_events(read_table(spark, tables_dir, "gaps"), repeated_events(spark, tables_dir))
 
 
 def rebuild_live_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,7 +205,7 @@ def gap_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the notification stream changed: maximal intervals that became gaps
     (``opened``) or became covered (``closed``), per collection."""
     stored = read_table(spark, tables_dir, "gaps").select(*_INTERVAL)
-    new = stage(mt.replay_events(stored, applicable_events(spark, tables_dir)))
+    new = stage(mt.replay_events(stored, repeated_events(spark, tables_dir)))
     return difference_sides(new, stored, "opened", "closed", label_col="change").select(
         "collection_id", "change", "start_ts", "end_ts")
 

@@ -48,7 +48,7 @@ def diagnose_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
         rows = decoded.filter(F.col("status") == status).withColumn("status", F.lit("completed"))
         return valid_events(classify_events(route_events(rows, dedupe=False), ids))
 
-    winners = mt.event_winners(stage(valid("completed")))
+    winners = mt.event_winners(valid("completed"))
     catalogued = catalog_granules(read_table(spark, tables_dir, "granule_pages")).join(ids, "collection_id", "left_semi")
     present = winners.filter("op = 'ingest'").select(*KEY, "start_ts", "end_ts").unionByName(catalogued.select(*KEY, "start_ts", "end_ts"))
     marks = _marked({
@@ -96,7 +96,7 @@ def redeliver_failed_messages(spark: SparkSession, tables_dir: str, out_dir: str
         "collection_id", "op", F.struct(delivered.alias("at"), "sequence_number").alias("seq"), "start_ts", F.col("norm_end").alias("end_ts"))
     tables = Tables(spark, root, tables_dir)
     gaps, ids = mt.touched(tables.read("gaps"), events)
-    tables.commit("redelivery", {"gaps": Change(mt.replay_events(gaps, stage(events)), ids)})
+    tables.commit("redelivery", {"gaps": Change(mt.replay_events(gaps, events), ids)})
 
     failed = told.filter("success is null or success > 1").select(
         "sequence_number", "message_id", "collection_id", F.coalesce("success", F.lit(DELIVERIES)).alias("deliveries"),

@@ -7,10 +7,12 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from gapwatch.plans import common
 from gapwatch.plans.registry import register_and_backfill
 from gapwatch.session import read_table
 from gapwatch.sources.catalog import catalog_granules
 from gapwatch.sources.notifications import classify_events, decode_notifications, registry_ids, route_events, valid_events
+from gapwatch.sources.reports import read_report_run, write_gap_reports
 from gapwatch.streaming import maintain as sm
 
 
@@ -43,3 +45,23 @@ def test_small_files_share_a_micro_batch(spark, tables_dir):
         read_table(spark, tables_dir, name).write.parquet(f"{work}/{name}.parquet")
     published = sm.stream_gap_snapshots(spark, work, f"{work}/state").select("batch", F.col("gaps") > 0).collect()
     assert [tuple(r) for r in published] == [("batch-000000000000", True)]
+
+
+def test_many_reports_are_shared_by_tasks(spark, tmp_path):
+    lines = spark.range(80).selectExpr("concat('report_', id % 40) as report_name", "cast(id as string) as gap_begin", "'x' as gap_end",
+                                       "id as start_ts", "id as end_ts")
+    run = write_gap_reports(lines, str(tmp_path))
+    writers = {name.split("-")[1] for _, _, names in os.walk(run) for name in names if name.startswith("part-")}
+    assert len(writers) > 4
+    spark.sparkContext.setJobGroup("open reports", "open reports")
+    reports = read_report_run(spark, run)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("open reports") for s in tracker.getJobInfo(job).stageIds]
+    spark.sparkContext.setJobGroup("", "")
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= 4 * spark.sparkContext.defaultParallelism
+    assert sorted(reports.collect()) == sorted(lines.select("report_name", "gap_begin", "gap_end").collect())
+
+
+def test_replayed_events_are_not_shuffled_before(spark, tables_dir):
+    plan = common.repeated_events(spark, tables_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan.replace("Aggregate [collection_id", "")  # only the registered ids are made distinct
