@@ -1,7 +1,8 @@
 """Byte-pair encoding and decoding of whole texts.
 
 A word's symbols form a doubly linked list.  A priority queue holds the possible merges by
-rank and position; a merge whose symbols have changed since is skipped when it comes up.
+rank and position.  Words of usual length go forward together: their lists and queues lie
+in shared arrays, and each step takes the first merge out of every word's queue.
 Decoding puts the vocabulary's strings together.
 """
 
@@ -9,7 +10,9 @@ from __future__ import annotations
 
 import functools
 import heapq
+import itertools
 import json
+import string
 import unicodedata
 
 import numpy as np
@@ -24,6 +27,10 @@ from gapwatch.llm.pieces import PieceTable, byte_letters, read_spec
 
 #: Pieces that a worker keeps.  Later stages of a pipeline run beside workers that still hold them.
 KEPT_PIECES = 250_000
+#: Bytes of the longest word that goes forward with others; a longer one has a heap of its own.
+SHARED_BYTES = 32
+
+_NO_MERGE = np.iinfo(np.int64).max
 
 
 class MergeEncoder:
@@ -38,13 +45,72 @@ class MergeEncoder:
         self.suffix: str = model["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")" if self.special else r"((?!))")
-        self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.marks = "".join(set(string.punctuation) - set("".join(self.special)))
+        splits = spec["pre_tokenizer"]["pretokenizers"][:1]  # without the step that shows bytes as letters
+        self.words = regex.compile(splits[0]["pattern"]["Regex"])
+        self.steps = Tokenizer.from_str(json.dumps(spec | {"pre_tokenizer": {"type": "Sequence", "pretokenizers": splits}}))
         self.letters = byte_letters()
-        self.steps = Tokenizer.from_str(json.dumps(spec))
-
-    def merge(self, word: str) -> list[int]:
-        """Ids of one word, given in byte letters."""
-        symbols: list[str] = [*word[:-1], word[-1] + self.suffix, ""]  # the last one ends the list
+        self._fill_arrays()
+
+    def _fill_arrays(self) -> None:
+        """The symbol of each byte, within a word and at its end, and all merges by their two symbols."""
+        vocab = self.vocab
+        self.none = max(*vocab.values(), *self.special.values()) + 1  # no symbol: between words, and where one was merged into another
+        self.inner, self.last = np.array([(vocab[x], vocab[x + self.suffix]) for _, x in sorted(self.letters.items())]).T.copy()
+        self.inner[ord(" ")] = self.none
+        merges = sorted((self._pair(vocab[a], vocab[b]), rank) for (a, b), rank in self.ranks.items())
+        self.pairs, self.pair_ranks = np.array([*merges, (_NO_MERGE, 0)]).T.copy()
+        self.merged = np.zeros(max(self.ranks.values(), default=0) + 1, np.int64)
+        for (a, b), rank in self.ranks.items():
+            self.merged[rank] = vocab[a + b]
+
+    def _pair(self, left, right):
+        return left * (self.none + 1) + right
+
+    def _offers(self, left: np.ndarray, right: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Queue entries for pairs of symbols at positions: rank, then position."""
+        pairs = self._pair(left, right)
+        found = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[found] == pairs, self.pair_ranks[found] << 32 | at, _NO_MERGE)
+
+    def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words, one word after another, and the number of ids of each.
+
+        A word has no white space, but for a line end before the id of a special token.
+        """
+        text = np.frombuffer(" ".join(["", *words, ""]).encode(), np.uint8)
+        spaces = np.flatnonzero(text == ord(" ")) if words else np.zeros(1, np.int64)
+        starts, ends = spaces[:-1] + 1, spaces[1:]
+        symbols = self.inner[text]
+        symbols[ends - 1] = self.last[text[ends - 1]]
+        for n in np.flatnonzero((ends - starts > SHARED_BYTES) | (text[starts] == ord("\n"))):
+            ids = [int(words[n])] if words[n][0] == "\n" else self.merge_long(words[n])
+            symbols[starts[n]:ends[n]] = self.none
+            symbols[starts[n]:starts[n] + len(ids)] = ids
+        places = np.arange(len(symbols))
+        before, after = places - 1, places + 1
+        queue = np.append(self._offers(symbols[:-1], symbols[1:], places[:-1]), _NO_MERGE)
+        going = starts
+        while len(going):
+            first = np.minimum.reduceat(queue, going)  # words between these have nothing left to merge
+            more = first != _NO_MERGE
+            going, first = going[more], first[more]
+            i = first & 0xFFFFFFFF
+            j, h = after[i], before[i]
+            k = after[j]
+            symbols[i], symbols[j] = merged, _ = self.merged[first >> 32], self.none
+            after[i], before[k] = k, i
+            queue[j] = _NO_MERGE
+            queue[i] = self._offers(merged, symbols[k], i)
+            queue[h] = self._offers(symbols[h], merged, h)
+        kept = symbols != self.none
+        upto = np.concatenate([[0], np.cumsum(kept)])
+        return symbols[kept].astype(np.uint32), upto[ends] - upto[starts]
+
+    def merge_long(self, word: str) -> list[int]:
+        """Ids of one word of any length; a merge whose symbols have changed since is skipped when it comes up."""
+        symbols = [*map(self.letters.__getitem__, word.encode()), ""]  # the last one ends the list
+        symbols[-2] += self.suffix
         after, before = [*range(1, len(symbols)), 0], [*range(-1, len(symbols) - 1)]
         ranks = self.ranks.get
         queue = [(rank, i, pair) for i, pair in enumerate(zip(symbols, symbols[1:])) if (rank := ranks(pair)) is not None]
@@ -64,22 +130,22 @@ class MergeEncoder:
                 heapq.heappush(queue, (rank, h, (symbols[h], merged)))
         return [self.vocab[s] for s in symbols if s]
 
-    def piece(self, piece: str) -> list[int]:
-        """Ids of a piece: its special tokens, and the words between them."""
+    def split_piece(self, piece: str) -> list[str]:
+        """The words of a piece, and a line end and the id for each special token between them."""
         word = piece.lower()
-        if word.isalpha() and max(word) < "\u0250":  # one plain word, as most pieces are
-            return self.merge(word if word.isascii() else "".join(map(self.letters.__getitem__, word.encode())))
-        ids: list[int] = []
+        letters = word if word.isalpha() else word.rstrip(self.marks)
+        if letters.isalpha() and (letters.isascii() or max(letters) < "\u0250"):  # as most pieces are
+            return [word] if letters is word else [letters, word[len(letters):]]
+        words: list[str] = []
         for part in self.specials.split(piece):
             if part in self.special:
-                ids.append(self.special[part])
-                continue
-            for word in self.split(part):
-                ids += self.merge(word)
-        return ids
+                words.append(f"\n{self.special[part]}")
+            else:
+                words += self.split(part)
+        return words
 
     def split(self, part: str) -> list[str]:
-        """The words of text without special tokens, in byte letters.
+        """The words of text without special tokens.
 
         Beyond Latin letters the tokenizers library splits, as its Unicode tables decide
         there what a letter is.
@@ -87,13 +153,13 @@ class MergeEncoder:
         if part and max(part) >= "\u0250":
             text = self.steps.normalizer.normalize_str(part)
             return [word for word, _ in self.steps.pre_tokenizer.pre_tokenize_str(text)]
-        lower = "".join(c.lower() for c in unicodedata.normalize("NFC", part))
-        return ["".join(map(self.letters.__getitem__, word.encode())) for word in self.words.findall(lower)]
+        return self.words.findall("".join(c.lower() for c in unicodedata.normalize("NFC", part)))
 
     def __call__(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [self.piece(p) for p in pieces]
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.uint32, int(counts.sum())), counts
+        split = [self.split_piece(p) for p in pieces]
+        ids, counts = self.merge(list(itertools.chain.from_iterable(split)))
+        upto = np.concatenate([[0], np.cumsum(counts)])
+        return ids, np.diff(upto[np.cumsum([0, *map(len, split)])])
 
 
 @functools.cache

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import random
+import sys
 import uuid
 import zlib
 
@@ -143,3 +145,37 @@ def test_pieces_between_long_ones_keep_their_tokens(path):
         want = [library.encode(text, add_special_tokens=False).ids for text in texts]
         assert [len(w) for w in want] == counts.tolist()
         assert [i for w in want for i in w] == ids.tolist()
+
+
+def made_up_words(count):
+    """Made-up words of 1 to 45 letters, many of them with repeats, some with marks at the end."""
+    rng = random.Random(5)
+    letters = ["ab", "aehinorst", "abcdefghijklmnopqrstuvwxyz", "aeßéñç"]
+    return ["".join(rng.choices(rng.choice(letters), k=rng.randint(1, 45))) + rng.choice(["", "", "", "!!", "$.", "'", "|>", "_"])
+            for _ in range(count)]
+
+
+def test_merges_give_the_library_ids(path):
+    """Short and long words, special tokens and pieces without any word, in one call."""
+    library = Tokenizer.from_file(path)
+    words = [*made_up_words(3000), "\x1c", "", "x<|endoftext|>y!<|startoftext|>", "<|endoftext|>", "a\x00b", "'s't", "語言1½"]
+    ids, counts = bpe.MergeEncoder(path)(words)
+    want = [library.encode(word, add_special_tokens=False).ids for word in words]
+    assert counts.tolist() == list(map(len, want)) and ids.tolist() == [i for w in want for i in w]
+    assert [x.tolist() for x in bpe.MergeEncoder(path)([])] == [[], []]
+
+
+def test_new_words_are_merged_together(path):
+    """The Python calls for each new word are few, however many merges it takes."""
+    encoder, words, calls = bpe.MergeEncoder(path), [w for w in made_up_words(6000) if len(w) < 16], 0
+
+    def count(frame, event, arg):
+        nonlocal calls
+        calls += event in ("call", "c_call")
+
+    sys.setprofile(count)
+    try:
+        encoder(words)
+    finally:
+        sys.setprofile(None)
+    assert calls < 15 * len(words)
